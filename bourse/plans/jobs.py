@@ -4,10 +4,13 @@ These are the entry points a scheduler or a notebook calls. They only wire
 scans to operators; all logic lives in `bourse.operators`.
 """
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from bourse.operators import cleaning, gold, staging
-from bourse.sources.tables import read_table
+from bourse.operators import analytics, cleaning, gold, quality, serving, staging
+from bourse.sources.tables import listed_tickers, read_table
 
 
 def stage_prices(spark: SparkSession, root: str) -> DataFrame:
@@ -53,3 +56,224 @@ def dropped_bars(spark: SparkSession, root: str) -> DataFrame:
 def dropped_articles(spark: SparkSession, root: str) -> DataFrame:
     """Quarantine: staged articles left out of silver, with the reason."""
     return cleaning.dropped_articles(stage_news(spark, root))
+
+
+def gold_tables(spark: SparkSession, root: str) -> dict:
+    """Silver and gold tables by name, as one shared lazy plan."""
+    prices, news = silver_prices(spark, root), silver_news(spark, root)
+    return {
+        "silver_prices": prices,
+        "silver_news": news,
+        "daily_stock_summary": gold.daily_stock_summary(prices, news),
+        "ticker_performance": gold.ticker_performance(prices),
+        "news_volume": gold.news_volume(news),
+    }
+
+
+# Quality
+
+
+def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Violation counts of the 29 data checks on silver and gold."""
+    return quality.quality_report(gold_tables(spark, root), listed_tickers(spark, root))
+
+
+def quality_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Verdict of the ten-rule expectation suite on the daily summary."""
+    tables = {"daily_stock_summary": daily_stock_summary(spark, root)}
+    report = quality.evaluate(tables["daily_stock_summary"], quality.suite_rules())
+    return quality.suite_summary(report)
+
+
+def require_suite_pass(spark: SparkSession, root: str):
+    """Raise QualityGateError naming the failed suite rules, if any."""
+    report = quality.evaluate(daily_stock_summary(spark, root), quality.suite_rules())
+    return quality.require_success(report)
+
+
+def duplicate_ticker_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Keys of the daily summary occurring more than once."""
+    return quality.duplicate_keys(daily_stock_summary(spark, root))
+
+
+def nonpositive_close_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Daily summary rows with a close of zero or less."""
+    summary = daily_stock_summary(spark, root)
+    return quality.violations(summary, F.col("close") <= 0, ["ticker", "date", "close"])
+
+
+def suite_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Every (daily summary row, broken suite rule)."""
+    return quality.suite_violations(daily_stock_summary(spark, root))
+
+
+def unknown_ticker_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Gold rows per table and ticker whose ticker is not listed."""
+    tables = gold_tables(spark, root)
+    gold_only = {k: tables[k] for k in ["daily_stock_summary", "ticker_performance", "news_volume"]}
+    return quality.unknown_tickers(gold_only, listed_tickers(spark, root))
+
+
+# Serving
+
+
+def _universe(spark, root):
+    return read_table(spark, root, "ticker_universe").select("ticker")
+
+
+def list_tickers(spark: SparkSession, root: str) -> DataFrame:
+    """Ticker picker: distinct summary tickers, ascending."""
+    return serving.list_tickers(daily_stock_summary(spark, root))
+
+
+def price_history(spark: SparkSession, root: str, ticker: str | None = None) -> DataFrame:
+    """A ticker's (or every ticker's) daily price history, newest first."""
+    summary = serving.for_ticker(daily_stock_summary(spark, root), ticker, _universe(spark, root))
+    return serving.price_history(summary)
+
+
+def performance_history(spark: SparkSession, root: str, ticker: str | None = None) -> DataFrame:
+    """Rolling averages and return per bar, newest first."""
+    perf = serving.for_ticker(ticker_performance(spark, root), ticker, _universe(spark, root))
+    return serving.performance_history(perf)
+
+
+def news_volume_history(spark: SparkSession, root: str, ticker: str | None = None) -> DataFrame:
+    """Daily article counts and sources, newest first."""
+    volume = serving.for_ticker(news_volume(spark, root), ticker, _universe(spark, root))
+    return serving.news_volume_history(volume)
+
+
+def latest_snapshot(spark: SparkSession, root: str, ticker: str | None = None) -> DataFrame:
+    """Headline metrics of each ticker's newest bar."""
+    summary = serving.for_ticker(daily_stock_summary(spark, root), ticker, _universe(spark, root))
+    return serving.latest_snapshot(summary)
+
+
+def snapshot_display(spark: SparkSession, root: str, ticker: str | None = None) -> DataFrame:
+    """Display texts of the headline metric cards."""
+    return serving.snapshot_display(latest_snapshot(spark, root, ticker))
+
+
+def moving_average_series(spark: SparkSession, root: str, ticker: str | None = None) -> DataFrame:
+    """Close with 7- and 30-bar averages, oldest first."""
+    perf = serving.for_ticker(ticker_performance(spark, root), ticker, _universe(spark, root))
+    return serving.moving_average_series(perf)
+
+
+def price_vs_news_series(spark: SparkSession, root: str, ticker: str | None = None) -> DataFrame:
+    """Close and same-day article count, oldest first."""
+    summary = serving.for_ticker(daily_stock_summary(spark, root), ticker, _universe(spark, root))
+    return serving.price_vs_news_series(summary)
+
+
+def latest_articles(spark: SparkSession, root: str, n: int = 10, ticker: str | None = None) -> DataFrame:
+    """Each ticker's n newest clean articles."""
+    news = serving.for_ticker(silver_news(spark, root), ticker, _universe(spark, root))
+    return serving.latest_articles(news, n)
+
+
+def news_feed(spark: SparkSession, root: str, ticker: str | None = None) -> DataFrame:
+    """Display-ready list of each ticker's ten newest articles."""
+    return serving.news_feed(latest_articles(spark, root, 10, ticker))
+
+
+def close_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Close-to-close change of every clean bar."""
+    return serving.close_changes(silver_prices(spark, root))
+
+
+# Analytics
+
+
+def top_daily_movers(spark: SparkSession, root: str) -> DataFrame:
+    """Per trading day, the five largest open-to-close gains."""
+    return analytics.top_daily_movers(silver_prices(spark, root))
+
+
+def busiest_news_days(spark: SparkSession, root: str) -> DataFrame:
+    """Per ticker, the five days with the most clean articles."""
+    return analytics.busiest_news_days(news_volume(spark, root))
+
+
+def source_ticker_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Clean articles per ticker and outlet with the active day span."""
+    return analytics.source_ticker_counts(silver_news(spark, root))
+
+
+def shared_articles(spark: SparkSession, root: str) -> DataFrame:
+    """Clean article urls carried by more than one ticker."""
+    return analytics.shared_articles(silver_news(spark, root))
+
+
+def unmatched_news_days(spark: SparkSession, root: str) -> DataFrame:
+    """News days the daily summary cannot show (no clean bar that day)."""
+    return analytics.unmatched_news_days(news_volume(spark, root), silver_prices(spark, root))
+
+
+def performance_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Latest rolling metrics of every ticker."""
+    return analytics.performance_snapshot(ticker_performance(spark, root))
+
+
+def price_news_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Per ticker, correlation of news volume with the size of the price move."""
+    return analytics.price_news_correlation(daily_stock_summary(spark, root))
+
+
+def approx_source_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct outlets per ticker."""
+    return analytics.approx_source_reach(silver_news(spark, root))
+
+
+def approx_return_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate 5/50/95th percentiles of each ticker's daily return."""
+    return analytics.approx_return_quantiles(silver_prices(spark, root))
+
+
+def trimmed_url_collisions(spark: SparkSession, root: str) -> DataFrame:
+    """Clean articles that collide once their url is trimmed."""
+    return analytics.trimmed_url_collisions(silver_news(spark, root))
+
+
+def price_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Bars whose raw versions disagree."""
+    return analytics.price_revisions(stage_prices(spark, root))
+
+
+def ticker_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per raw ticker: clean history span and latest load."""
+    return analytics.ticker_coverage(read_table(spark, root, "price_bars"), silver_prices(spark, root))
+
+
+def missing_trading_days(spark: SparkSession, root: str) -> DataFrame:
+    """Weekdays without a bar inside each ticker's clean history."""
+    return analytics.missing_trading_days(silver_prices(spark, root))
+
+
+def raw_load_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Audit of the appended price loads."""
+    return analytics.raw_load_batches(read_table(spark, root, "price_bars"))
+
+
+# Time travel
+
+DEFAULT_CUTOFF = datetime(2025, 1, 1)
+
+
+def epoch_micros(moment: datetime) -> int:
+    """Microseconds since 1970-01-01 of a UTC wall time (naive or aware)."""
+    if moment.tzinfo is None:
+        moment = moment.replace(tzinfo=timezone.utc)
+    delta = moment - datetime(1970, 1, 1, tzinfo=timezone.utc)
+    return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
+
+
+def as_of_silver_prices(spark: SparkSession, root: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """silver prices as they stood after every load up to `cutoff` (UTC).
+
+    The cutoff is compared with the raw epoch column, so the filter reaches
+    the Parquet scan and row groups past the cutoff are skipped.
+    """
+    raw = read_table(spark, root, "price_bars").filter(F.col("ingested_at") <= F.lit(epoch_micros(cutoff)))
+    return cleaning.clean_prices(staging.stage_prices(raw))
