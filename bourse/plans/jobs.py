@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bourse.operators import analytics, cleaning, gold, quality, serving, staging
+from bourse.sources import news_feed as news_loader
+from bourse.sources import price_feed as price_loader
 from bourse.sources.tables import listed_tickers, read_table
 
 
@@ -277,3 +279,28 @@ def as_of_silver_prices(spark: SparkSession, root: str, cutoff: datetime = DEFAU
     """
     raw = read_table(spark, root, "price_bars").filter(F.col("ingested_at") <= F.lit(epoch_micros(cutoff)))
     return cleaning.clean_prices(staging.stage_prices(raw))
+
+
+# Feed ingestion
+
+
+def ingest_price_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Raw price rows the loader appends from the landed price answers."""
+    return price_loader.ingest_price_feed(read_table(spark, root, "price_feed"), listed_tickers(spark, root))
+
+
+def price_feed_status(spark: SparkSession, root: str) -> DataFrame:
+    """Per run and requested ticker: bars kept and whether the ticker failed."""
+    return price_loader.price_feed_status(read_table(spark, root, "price_feed"), listed_tickers(spark, root))
+
+
+def ingest_news_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Raw article rows the loader appends from the landed news answers."""
+    return news_loader.ingest_news_responses(
+        read_table(spark, root, "news_responses"), listed_tickers(spark, root)
+    )
+
+
+def news_feed_status(spark: SparkSession, root: str, secret: str | None = None) -> DataFrame:
+    """Per run and ticker: articles loaded, failure flag and redacted message."""
+    return news_loader.news_feed_status(read_table(spark, root, "news_responses"), secret)
