@@ -35,17 +35,20 @@ def _body(name: str) -> str:
     return "\n".join(lines).strip().rstrip(";")
 
 
-def _order(name: str, seen: list[str]) -> list[str]:
+def _order(name: str, seen: list[str], given: frozenset) -> list[str]:
     for dep in _requires(name):
-        if dep not in seen:
-            _order(dep, seen)
+        if dep not in seen and dep not in given:
+            _order(dep, seen, given)
             seen.append(dep)
     return seen
 
 
-def statement(name: str) -> str:
-    """The full DuckDB statement for query `name`, dependencies inlined."""
-    deps = _order(name, [])
+def statement(name: str, given: frozenset = frozenset()) -> str:
+    """The full DuckDB statement for query `name`, dependencies inlined.
+
+    Names in `given` are taken as existing tables and are not inlined.
+    """
+    deps = _order(name, [], frozenset(given))
     if not deps:
         return _body(name)
     ctes = ",\n".join(f"{d} AS (\n{_body(d)}\n)" for d in deps)

@@ -9,7 +9,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bourse.operators import analytics, cleaning, gold, quality, serving, staging
+from bourse.operators import analytics, cleaning, corpus, gold, quality, serving, staging
 from bourse.sources import news_feed as news_loader
 from bourse.sources import price_feed as price_loader
 from bourse.sources.tables import listed_tickers, read_table
@@ -304,3 +304,32 @@ def ingest_news_responses(spark: SparkSession, root: str) -> DataFrame:
 def news_feed_status(spark: SparkSession, root: str, secret: str | None = None) -> DataFrame:
     """Per run and ticker: articles loaded, failure flag and redacted message."""
     return news_loader.news_feed_status(read_table(spark, root, "news_responses"), secret)
+
+
+# Company search over the article archive
+
+DEFAULT_RUN_AT = datetime(2026, 12, 31, 23, 59, 59)
+
+
+def news_search_terms(spark: SparkSession, root: str) -> DataFrame:
+    """Each listed ticker's news search phrase and aliases."""
+    return corpus.search_terms(read_table(spark, root, "ticker_universe"))
+
+
+def _tagged_corpus(spark, root):
+    return corpus.tag_articles(read_table(spark, root, "news_corpus"), read_table(spark, root, "ticker_universe"))
+
+
+def match_corpus_articles(spark: SparkSession, root: str) -> DataFrame:
+    """English archive articles naming a listed company together with 'stock'."""
+    return corpus.match_articles(read_table(spark, root, "news_corpus"), read_table(spark, root, "ticker_universe"))
+
+
+def fetch_news_from_corpus(spark: SparkSession, root: str, run_at: datetime = DEFAULT_RUN_AT) -> DataFrame:
+    """One raw news batch: each ticker's 20 newest matches as of `run_at` (UTC)."""
+    return corpus.newest_matches(_tagged_corpus(spark, root), epoch_micros(run_at))
+
+
+def corpus_mention_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Uncapped daily count of matching archive articles per ticker."""
+    return corpus.mention_counts(_tagged_corpus(spark, root))

@@ -40,15 +40,39 @@ def root():
     return data_dir("sf0.01")
 
 
-@pytest.fixture(scope="session")
-def duck(root):
+def duck_views(folder: str):
+    """A DuckDB connection with one view per table of `folder`."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
+    con.execute("SET enable_progress_bar = false")
     for name in TABLE_NAMES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
+    return con
+
+
+# Statements that are slow in DuckDB (brute-force checks) are materialized
+# once per connection and reused by the statements that depend on them.
+MATERIALIZED = frozenset({"match_corpus_articles"})
+
+
+def materialize(con):
+    from bourse.plans import checksql
+
+    for name in sorted(MATERIALIZED):
+        con.execute(f"CREATE TABLE {name} AS {checksql.statement(name)}")
     return con
 
 
+@pytest.fixture(scope="session")
+def duck(root):
+    return materialize(duck_views(root))
+
+
+@pytest.fixture(scope="session")
+def odd_duck():
+    return materialize(duck_views(data_dir("odd")))
+
+
 def _canon(v):
     """One comparable Python value per cell: NULL, NaN and NaT all become None."""
     if v is None or v is pd.NaT:
