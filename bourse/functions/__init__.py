@@ -2,6 +2,7 @@
 
 from bourse.functions.columns import (
     date_to_epoch_ms,
+    epoch_micros,
     epoch_ms_to_date,
     epoch_us_to_timestamp,
     html_escape,
@@ -15,6 +16,7 @@ from bourse.functions.columns import (
 
 __all__ = [
     "date_to_epoch_ms",
+    "epoch_micros",
     "epoch_ms_to_date",
     "epoch_us_to_timestamp",
     "html_escape",

@@ -4,11 +4,12 @@ These are the entry points a scheduler or a notebook calls. They only wire
 scans to operators; all logic lives in `bourse.operators`.
 """
 
-from datetime import datetime, timezone
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bourse.functions import epoch_micros
 from bourse.operators import analytics, cleaning, corpus, gold, quality, serving, staging
 from bourse.sources import news_feed as news_loader
 from bourse.sources import price_feed as price_loader
@@ -263,14 +264,6 @@ def raw_load_batches(spark: SparkSession, root: str) -> DataFrame:
 DEFAULT_CUTOFF = datetime(2025, 1, 1)
 
 
-def epoch_micros(moment: datetime) -> int:
-    """Microseconds since 1970-01-01 of a UTC wall time (naive or aware)."""
-    if moment.tzinfo is None:
-        moment = moment.replace(tzinfo=timezone.utc)
-    delta = moment - datetime(1970, 1, 1, tzinfo=timezone.utc)
-    return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
-
-
 def as_of_silver_prices(spark: SparkSession, root: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
     """silver prices as they stood after every load up to `cutoff` (UTC).
 

@@ -1,0 +1,69 @@
+"""Tables kept as immutable Parquet snapshots plus an append-only commit log.
+
+Plain Parquet has neither an atomic overwrite nor MERGE. A table here is a
+folder of snapshots and a `_commits` log: a new version is written to a
+fresh snapshot folder first, and only then is one row appended to the log
+naming it. Readers follow the newest log row, so a stop at any point leaves
+the previous version visible, and a retried step simply writes a new
+snapshot. The log also records the progress marker of the step (a load
+watermark or a micro-batch id), which is how jobs resume exactly once.
+"""
+
+import uuid
+from dataclasses import dataclass
+from datetime import datetime, timezone
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+LOG_SCHEMA = "seq long, snapshot string, watermark long, batch_id long, n_loads long, committed_at timestamp_ntz"
+
+
+@dataclass(frozen=True)
+class Commit:
+    seq: int
+    snapshot: str
+    watermark: int | None
+    batch_id: int | None
+    n_loads: int | None
+
+
+class SnapshotTable:
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    @property
+    def log_path(self) -> str:
+        return f"{self.path}/_commits"
+
+    def latest(self) -> Commit | None:
+        """The newest commit, or None for a table never committed."""
+        try:
+            log = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
+            row = log.orderBy(F.col("seq").desc()).limit(1).collect()
+        except AnalysisException:
+            return None
+        if not row:
+            return None
+        r = row[0]
+        return Commit(r.seq, r.snapshot, r.watermark, r.batch_id, r.n_loads)
+
+    def read(self, schema=None) -> DataFrame | None:
+        """The current version, or an empty frame of `schema` (None if no schema)."""
+        head = self.latest()
+        if head is None:
+            return None if schema is None else self.spark.createDataFrame([], schema)
+        return self.spark.read.parquet(head.snapshot)
+
+    def commit(self, df: DataFrame, watermark=None, batch_id=None, n_loads=None) -> Commit:
+        """Write `df` as the next version, then record it in the log."""
+        head = self.latest()
+        seq = 0 if head is None else head.seq + 1
+        snapshot = f"{self.path}/snapshots/{seq:08d}-{uuid.uuid4().hex}"
+        df.write.parquet(snapshot)
+        now = datetime.now(timezone.utc).replace(tzinfo=None)
+        entry = self.spark.createDataFrame([(seq, snapshot, watermark, batch_id, n_loads, now)], LOG_SCHEMA)
+        entry.coalesce(1).write.mode("append").parquet(self.log_path)
+        return Commit(seq, snapshot, watermark, batch_id, n_loads)
