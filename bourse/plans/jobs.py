@@ -326,3 +326,13 @@ def fetch_news_from_corpus(spark: SparkSession, root: str, run_at: datetime = DE
 def corpus_mention_counts(spark: SparkSession, root: str) -> DataFrame:
     """Uncapped daily count of matching archive articles per ticker."""
     return corpus.mention_counts(_tagged_corpus(spark, root))
+
+
+# Replay
+
+
+def replay_quality_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per run day, how the ten suite checks would have turned out."""
+    from bourse.plans.history import replay_suite
+
+    return replay_suite(read_table(spark, root, "price_bars"))
