@@ -38,15 +38,14 @@ class LoadRange:
     upto: int  # inclusive upper bound
 
 
-def _key_match(left: DataFrame, right: DataFrame, keys) -> list:
-    # NULL-safe equality: a NULL url is a key value of its own.
-    return [left[k].eqNullSafe(right[k]) for k in keys]
-
-
 def merge_by_key(stored: DataFrame, changed_keys: DataFrame, new_rows: DataFrame, keys) -> DataFrame:
-    """stored minus every changed key, plus the new rows."""
-    keys_only = changed_keys.select(*keys).alias("_k")
-    kept = stored.alias("_s").join(keys_only, _key_match(stored.alias("_s"), keys_only, keys), "left_anti")
+    """stored minus every changed key, plus the new rows.
+
+    Keys compare NULL-safely: a NULL url is a key value of its own.
+    """
+    keys_only = changed_keys.select(*[F.col(k).alias(f"_key_{k}") for k in keys]).distinct()
+    match = [F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in keys]
+    kept = stored.join(keys_only, match, "left_anti")
     return kept.unionByName(new_rows)
 
 
