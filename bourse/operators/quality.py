@@ -73,7 +73,8 @@ def table_rules():
 def evaluate(df: DataFrame, rules, listed: DataFrame | None = None) -> DataFrame:
     """Violation counts of `rules` on `df`, one report row per rule."""
     if any(r.rule == "accepted_values" for r in rules):
-        flags = listed.select("ticker").distinct().withColumn(_LISTED, F.lit(True))
+        # `listed` is the size-checked ticker list; it stays a broadcast side.
+        flags = F.broadcast(listed.select("ticker").distinct().withColumn(_LISTED, F.lit(True)))
         df = df.join(flags, "ticker", "left")
     row_rules = [r for r in rules if r.bad is not None]
     parts = []

@@ -17,7 +17,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-LOG_SCHEMA = "seq long, snapshot string, watermark long, batch_id long, n_loads long, committed_at timestamp_ntz"
+LOG_SCHEMA = (
+    "seq long, snapshot string, watermark long, batch_id long, n_loads long, writer string, "
+    "committed_at timestamp_ntz"
+)
 
 
 @dataclass(frozen=True)
@@ -27,6 +30,7 @@ class Commit:
     watermark: int | None
     batch_id: int | None
     n_loads: int | None
+    writer: str | None = None
 
 
 class SnapshotTable:
@@ -48,7 +52,7 @@ class SnapshotTable:
         if not row:
             return None
         r = row[0]
-        return Commit(r.seq, r.snapshot, r.watermark, r.batch_id, r.n_loads)
+        return Commit(r.seq, r.snapshot, r.watermark, r.batch_id, r.n_loads, r.writer)
 
     def read(self, schema=None) -> DataFrame | None:
         """The current version, or an empty frame of `schema` (None if no schema)."""
@@ -57,13 +61,13 @@ class SnapshotTable:
             return None if schema is None else self.spark.createDataFrame([], schema)
         return self.spark.read.parquet(head.snapshot)
 
-    def commit(self, df: DataFrame, watermark=None, batch_id=None, n_loads=None) -> Commit:
+    def commit(self, df: DataFrame, watermark=None, batch_id=None, n_loads=None, writer=None) -> Commit:
         """Write `df` as the next version, then record it in the log."""
         head = self.latest()
         seq = 0 if head is None else head.seq + 1
         snapshot = f"{self.path}/snapshots/{seq:08d}-{uuid.uuid4().hex}"
         df.write.parquet(snapshot)
         now = datetime.now(timezone.utc).replace(tzinfo=None)
-        entry = self.spark.createDataFrame([(seq, snapshot, watermark, batch_id, n_loads, now)], LOG_SCHEMA)
+        entry = self.spark.createDataFrame([(seq, snapshot, watermark, batch_id, n_loads, writer, now)], LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self.log_path)
-        return Commit(seq, snapshot, watermark, batch_id, n_loads)
+        return Commit(seq, snapshot, watermark, batch_id, n_loads, writer)

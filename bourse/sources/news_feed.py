@@ -86,9 +86,8 @@ def failure_message(secret: str | None = None) -> Column:
 def news_feed_status(responses: DataFrame, secret: str | None = None) -> DataFrame:
     """Per run day and ticker: articles loaded, failure flag, redacted message."""
     parsed = parsed_responses(responses)
-    n_articles = F.when(
-        F.col("ok"), F.coalesce(F.size(F.try_variant_get(F.col("v"), "$.articles", "array<variant>")), F.lit(0))
-    ).otherwise(F.lit(0))
+    articles = F.try_variant_get(F.col("v"), "$.articles", "array<variant>")
+    n_articles = F.when(F.col("ok") & articles.isNotNull(), F.size(articles)).otherwise(F.lit(0))
     failure_order = F.when(
         ~F.col("ok"), F.struct((-timestamp_to_epoch_us("fetched_at")).alias("t"), F.col("_msg").alias("m"))
     )

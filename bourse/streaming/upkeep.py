@@ -79,8 +79,9 @@ class Upkeep:
 
     @staticmethod
     def _done(table: SnapshotTable, stream: str, batch_id: int) -> bool:
+        """True when micro-batch `batch_id` of `stream` is already committed."""
         head = table.latest()
-        return head is not None and head.batch_id is not None and head.n_loads == _STREAM_IDS[stream] and head.batch_id >= batch_id
+        return head is not None and head.writer == stream and head.batch_id is not None and head.batch_id >= batch_id
 
     def merge_bars(self, changed: DataFrame, batch_id: int):
         if self._done(self.prices, "prices", batch_id):
@@ -90,7 +91,7 @@ class Upkeep:
         changed = changed.checkpoint()
         usable = cleaning.with_bar_metrics(changed.filter(cleaning.bar_is_usable())).select(*cleaning.SILVER_PRICE_COLUMNS)
         merged = merge_by_key(self.prices.read(SILVER_PRICES_SCHEMA), changed, usable, cleaning.PRICE_KEY)
-        self.prices.commit(merged, batch_id=batch_id, n_loads=_STREAM_IDS["prices"])
+        self.prices.commit(merged, batch_id=batch_id, writer="prices")
 
     def merge_articles(self, changed: DataFrame, batch_id: int):
         if self._done(self.news, "news", batch_id):
@@ -99,7 +100,7 @@ class Upkeep:
         rows = stored_article_rows(changed.filter(cleaning.headline_is_usable()).withColumn(URL_KEY, F.col("url")))
         keys = changed.select("ticker", F.col("url").alias(URL_KEY))
         merged = merge_by_key(self.news.read(NEWS_STORE_SCHEMA), keys, rows, ["ticker", URL_KEY])
-        self.news.commit(merged, batch_id=batch_id, n_loads=_STREAM_IDS["news"])
+        self.news.commit(merged, batch_id=batch_id, writer="news")
 
     def clean_prices(self) -> DataFrame:
         return self.prices.read(SILVER_PRICES_SCHEMA)
@@ -125,10 +126,6 @@ class Upkeep:
         return query
 
 
-# Marks which stream wrote a commit (kept in the commit's n_loads field).
-_STREAM_IDS = {"prices": 1, "news": 2}
-
-
 def stream_silver_prices(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Keep the clean price table current from the raw price stream."""
     upkeep = Upkeep(spark, work or new_run_dir(spark, "stream_silver_prices"))
