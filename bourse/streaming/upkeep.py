@@ -83,24 +83,39 @@ class Upkeep:
         head = table.latest()
         return head is not None and head.writer == stream and head.batch_id is not None and head.batch_id >= batch_id
 
-    def merge_bars(self, changed: DataFrame, batch_id: int):
+    def merge_bars(self, changed: DataFrame, batch_id: int) -> DataFrame | None:
+        """Merge changed bars; return the (ticker, date) days they touch."""
         if self._done(self.prices, "prices", batch_id):
-            return
+            return None
         # The micro-batch is written to the shared checkpoint folder first, so
         # the merge reads it once and its lineage ends there.
         changed = changed.checkpoint()
         usable = cleaning.with_bar_metrics(changed.filter(cleaning.bar_is_usable())).select(*cleaning.SILVER_PRICE_COLUMNS)
         merged = merge_by_key(self.prices.read(SILVER_PRICES_SCHEMA), changed, usable, cleaning.PRICE_KEY)
         self.prices.commit(merged, batch_id=batch_id, writer="prices")
+        return changed.select("ticker", "date").distinct()
+
+    def merge_articles(self, changed: DataFrame, batch_id: int) -> DataFrame | None:
+        """Merge changed articles; return the (ticker, date) days whose counts change.
 
-    def merge_articles(self, changed: DataFrame, batch_id: int):
+        A changed article moves its old day (from the stored version) and its
+        new day, so both are returned.
+        """
         if self._done(self.news, "news", batch_id):
-            return
+            return None
         changed = changed.checkpoint()
         rows = stored_article_rows(changed.filter(cleaning.headline_is_usable()).withColumn(URL_KEY, F.col("url")))
         keys = changed.select("ticker", F.col("url").alias(URL_KEY))
-        merged = merge_by_key(self.news.read(NEWS_STORE_SCHEMA), keys, rows, ["ticker", URL_KEY])
-        self.news.commit(merged, batch_id=batch_id, writer="news")
+        stored = self.news.read(NEWS_STORE_SCHEMA)
+        old_days = stored.join(
+            keys.select(F.col("ticker").alias("_t"), F.col(URL_KEY).alias("_u")),
+            (F.col("ticker") == F.col("_t")) & F.col(URL_KEY).eqNullSafe(F.col("_u")),
+            "left_semi",
+        ).select("ticker", F.col("published_date").alias("date"))
+        new_days = rows.select("ticker", F.col("published_date").alias("date"))
+        touched = old_days.unionByName(new_days).distinct().checkpoint()
+        self.news.commit(merge_by_key(stored, keys, rows, ["ticker", URL_KEY]), batch_id=batch_id, writer="news")
+        return touched
 
     def clean_prices(self) -> DataFrame:
         return self.prices.read(SILVER_PRICES_SCHEMA)
@@ -108,11 +123,35 @@ class Upkeep:
     def clean_news(self) -> DataFrame:
         return self.news.read(NEWS_STORE_SCHEMA).select(*cleaning.SILVER_NEWS_COLUMNS)
 
-    def refresh_volume(self, batch_id: int):
-        self.volume.commit(gold.news_volume(self.clean_news()), batch_id=batch_id)
+    @staticmethod
+    def _on_days(df: DataFrame, days: DataFrame, date_col: str) -> DataFrame:
+        d = days.select(F.col("ticker").alias("_t"), F.col("date").alias("_d"))
+        match = (F.col("ticker") == F.col("_t")) & F.col(date_col).eqNullSafe(F.col("_d"))
+        return df.join(d, match, "left_semi")
+
+    @staticmethod
+    def _off_days(df: DataFrame, days: DataFrame, date_col: str) -> DataFrame:
+        d = days.select(F.col("ticker").alias("_t"), F.col("date").alias("_d"))
+        match = (F.col("ticker") == F.col("_t")) & F.col(date_col).eqNullSafe(F.col("_d"))
+        return df.join(d, match, "left_anti")
+
+    def refresh_volume(self, batch_id: int, touched: DataFrame | None):
+        """Recompute news volume only for the touched (ticker, day) groups."""
+        if touched is None:
+            return
+        stored = self.volume.read(VOLUME_SCHEMA)
+        fresh = gold.news_volume(self._on_days(self.clean_news(), touched, "published_date"))
+        self.volume.commit(self._off_days(stored, touched, "date").unionByName(fresh), batch_id=batch_id)
 
-    def refresh_summary(self, batch_id: int):
-        self.summary.commit(gold.daily_stock_summary(self.clean_prices(), self.clean_news()), batch_id=batch_id)
+    def refresh_summary(self, batch_id: int, touched: DataFrame | None):
+        """Recompute summary rows only for the touched (ticker, day) pairs."""
+        if touched is None:
+            return
+        stored = self.summary.read(SUMMARY_SCHEMA)
+        prices = self._on_days(self.clean_prices(), touched, "date")
+        news = self._on_days(self.clean_news(), touched, "published_date")
+        fresh = gold.daily_stock_summary(prices, news)
+        self.summary.commit(self._off_days(stored, touched, "date").unionByName(fresh), batch_id=batch_id)
 
     def run(self, stream: DataFrame, name: str, step):
         query = (
@@ -138,8 +177,7 @@ def stream_news_volume(spark: SparkSession, root: str, work: str | None = None)
     upkeep = Upkeep(spark, work or new_run_dir(spark, "stream_news_volume"))
 
     def step(changed, batch_id):
-        upkeep.merge_articles(changed, batch_id)
-        upkeep.refresh_volume(batch_id)
+        upkeep.refresh_volume(batch_id, upkeep.merge_articles(changed, batch_id))
 
     upkeep.run(newest_article_stream(spark, root), "news", step)
     return upkeep.volume.read(VOLUME_SCHEMA)
@@ -150,12 +188,10 @@ def stream_daily_summary(spark: SparkSession, root: str, work: str | None = None
     upkeep = Upkeep(spark, work or new_run_dir(spark, "stream_daily_summary"))
 
     def bars(changed, batch_id):
-        upkeep.merge_bars(changed, batch_id)
-        upkeep.refresh_summary(batch_id)
+        upkeep.refresh_summary(batch_id, upkeep.merge_bars(changed, batch_id))
 
     def articles(changed, batch_id):
-        upkeep.merge_articles(changed, batch_id)
-        upkeep.refresh_summary(batch_id)
+        upkeep.refresh_summary(batch_id, upkeep.merge_articles(changed, batch_id))
 
     upkeep.run(newest_bar_stream(spark, root), "prices", bars)
     upkeep.run(newest_article_stream(spark, root), "news", articles)

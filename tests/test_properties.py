@@ -105,3 +105,16 @@ def test_ticker_filter_reaches_scan(spark, root):
 def test_unknown_ticker_is_refused(spark, root):
     with pytest.raises(ValueError):
         jobs.price_history(spark, root, ticker="NOT-LISTED")
+
+
+def test_streams_over_many_out_of_order_batches(spark, tmp_path):
+    """Raw rows split into shuffled files arrive as several micro-batches, out of load order."""
+    source = data_dir("odd")
+    root = str(tmp_path / "raw")
+    for name in ["price_bars", "raw_articles"]:
+        read_table(spark, source, name).repartition(5).write.parquet(f"{root}/{name}.parquet")
+    work = str(tmp_path / "work")
+    assert same_rows(upkeep.stream_news_volume(spark, root, f"{work}/volume"), jobs.news_volume(spark, root))
+    summary = upkeep.stream_daily_summary(spark, root, f"{work}/summary")
+    assert same_rows(summary, jobs.daily_stock_summary(spark, root))
+    assert SnapshotTable(spark, f"{work}/summary/daily_stock_summary").latest().seq >= 5
