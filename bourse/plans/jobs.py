@@ -14,6 +14,7 @@ from bourse.operators import analytics, cleaning, corpus, gold, quality, serving
 from bourse.sources import news_feed as news_loader
 from bourse.sources import price_feed as price_loader
 from bourse.sources.tables import listed_tickers, read_table
+from bourse.sources.workspace import work_root
 
 
 def stage_prices(spark: SparkSession, root: str) -> DataFrame:
@@ -62,8 +63,15 @@ def dropped_articles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def gold_tables(spark: SparkSession, root: str) -> dict:
-    """Silver and gold tables by name, as one shared lazy plan."""
-    prices, news = silver_prices(spark, root), silver_news(spark, root)
+    """Silver and gold tables by name, built over silver computed once.
+
+    Silver is written to the shared checkpoint folder before gold is built:
+    the checks read each table with a different column set, so without the
+    cut every use would scan and deduplicate the raw history again.
+    """
+    work_root(spark)
+    prices = silver_prices(spark, root).checkpoint(eager=True)
+    news = silver_news(spark, root).checkpoint(eager=True)
     return {
         "silver_prices": prices,
         "silver_news": news,
