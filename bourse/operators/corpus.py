@@ -76,9 +76,12 @@ def tag_articles(corpus: DataFrame, universe: DataFrame) -> DataFrame:
     )
     doc_words = candidates.select("doc_id", F.explode(text_words).alias("word"))
     keys = sized_broadcast(alias_keys(universe))
+    # Spark keeps the last compiled pattern of a row-dependent regex, so
+    # candidates are sorted by pattern within each task to compile each once.
     verified = (
         doc_words.join(keys, "word")
         .join(candidates, "doc_id")
+        .sortWithinPartitions("pattern")
         .filter(_mentions(title, F.col("pattern")) | _mentions(description, F.col("pattern")))
     )
     return verified.dropDuplicates(["doc_id", "ticker"]).drop("word", "alias", "pattern")
