@@ -42,7 +42,7 @@ def latest_versions(staged: DataFrame, keys, version_cols) -> DataFrame:
     return picked.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in version_cols])
 
 
-def bar_is_usable(df: DataFrame = None):
+def bar_is_usable():
     """A bar is usable with a positive volume and a close."""
     return F.col("volume").isNotNull() & (F.col("volume") > 0) & F.col("close").isNotNull()
 

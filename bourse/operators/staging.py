@@ -4,7 +4,6 @@ Staging keeps every raw row, repeats included, and leaves text untouched.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from bourse.functions import epoch_ms_to_date, epoch_us_to_timestamp
 
