@@ -183,16 +183,52 @@ def stream_news_volume(spark: SparkSession, root: str, work: str | None = None)
     return upkeep.volume.read(VOLUME_SCHEMA)
 
 
+# Version fields of both row kinds, in ranking order. A bar leaves the
+# article fields NULL and an article the bar fields, so within one kind the
+# order is exactly that kind's own version order.
+_BOTH_VERSIONS = ["ingested_at", "close", "volume", "open", "high", "low", "title", "description", "source", "published_at"]
+_FIELD_TYPES = {
+    "close": "double", "volume": "bigint", "open": "double", "high": "double", "low": "double",
+    "title": "string", "description": "string", "source": "string", "published_at": "timestamp_ntz",
+}
+
+
+def newest_version_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Both raw streams in one: the newest version of every bar and article key."""
+
+    def shaped(df: DataFrame, kind: str) -> DataFrame:
+        fields = [
+            (F.col(c) if c in df.columns else F.lit(None).cast(_FIELD_TYPES[c])).alias(c) for c in _BOTH_VERSIONS
+        ]
+        date = F.col("date") if "date" in df.columns else F.lit(None).cast("date")
+        url = F.col("url") if "url" in df.columns else F.lit(None).cast("string")
+        return df.select(F.lit(kind).alias("kind"), "ticker", date.alias("date"), url.alias("url"), F.struct(*fields).alias("v"))
+
+    bars = shaped(staging.stage_prices(_raw_stream(spark, root, "price_bars", PRICE_BARS)), "bar")
+    articles = shaped(staging.stage_news(_raw_stream(spark, root, "raw_articles", RAW_ARTICLES)), "article")
+    return bars.unionByName(articles).groupBy("kind", "ticker", "date", "url").agg(F.max("v").alias("v"))
+
+
 def stream_daily_summary(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
-    """Keep the daily summary current from both raw streams."""
-    upkeep = Upkeep(spark, work or new_run_dir(spark, "stream_daily_summary"))
+    """Keep the daily summary current from both raw streams, read together.
 
-    def bars(changed, batch_id):
-        upkeep.refresh_summary(batch_id, upkeep.merge_bars(changed, batch_id))
+    Each micro-batch may carry bars, articles or both, in any order; an
+    article may arrive before or after its day's bar.
+    """
+    upkeep = Upkeep(spark, work or new_run_dir(spark, "stream_daily_summary"))
 
-    def articles(changed, batch_id):
-        upkeep.refresh_summary(batch_id, upkeep.merge_articles(changed, batch_id))
+    def step(changed, batch_id):
+        changed = changed.checkpoint()
+        bars = changed.filter(F.col("kind") == "bar").select(
+            "ticker", "date", *[F.col(f"v.{c}").alias(c) for c in cleaning.PRICE_VERSION]
+        )
+        articles = changed.filter(F.col("kind") == "article").select(
+            "ticker", "url", *[F.col(f"v.{c}").alias(c) for c in cleaning.NEWS_VERSION]
+        )
+        touched = [t for t in (upkeep.merge_bars(bars, batch_id), upkeep.merge_articles(articles, batch_id)) if t is not None]
+        if touched:
+            days = touched[0] if len(touched) == 1 else touched[0].unionByName(touched[1]).distinct()
+            upkeep.refresh_summary(batch_id, days)
 
-    upkeep.run(newest_bar_stream(spark, root), "prices", bars)
-    upkeep.run(newest_article_stream(spark, root), "news", articles)
+    upkeep.run(newest_version_stream(spark, root), "both", step)
     return upkeep.summary.read(SUMMARY_SCHEMA)

@@ -117,4 +117,5 @@ def test_streams_over_many_out_of_order_batches(spark, tmp_path):
     assert same_rows(upkeep.stream_news_volume(spark, root, f"{work}/volume"), jobs.news_volume(spark, root))
     summary = upkeep.stream_daily_summary(spark, root, f"{work}/summary")
     assert same_rows(summary, jobs.daily_stock_summary(spark, root))
-    assert SnapshotTable(spark, f"{work}/summary/daily_stock_summary").latest().seq >= 5
+    # Five files per table, read together: one commit per micro-batch, five in all.
+    assert SnapshotTable(spark, f"{work}/summary/daily_stock_summary").latest().seq == 4
