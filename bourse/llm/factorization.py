@@ -122,7 +122,7 @@ def held_out(id_column: str = "doc_id") -> Column:
 
 
 def fit_to_labels(docs: DataFrame, labels: DataFrame, label: str, features: Callable[[str | None], np.ndarray],
-                  max_rows: int = 20_000) -> FactorizationMachine:
+                  max_rows: int = 10_000) -> FactorizationMachine:
     """Fit on the labelled documents outside the held-out fifth, at most `max_rows` of them.
 
     Beyond that number the rows with the smallest hash of their id are taken, so

@@ -46,7 +46,7 @@ def judge_urls(urls: DataFrame, rules: dict[str, str] | None = None, least_share
     the host's urls. Templates that differ only in the first literal segment are
     merged if their shares of blocked urls differ by at most `agree`. Shares are
     smoothed with `strength` urls at the overall share; from `most_blocked` on
-    the template is blocked. An empty url belongs to the empty host's template.
+    the template is blocked; one without any labelled url never is. An empty url belongs to the empty host's template.
     """
     rules = RULES if rules is None else rules
     verdicts = F.create_map(*[F.lit(x) for pair in rules.items() for x in pair]) if rules else F.create_map().cast("map<string,string>")
@@ -78,13 +78,13 @@ def judge_urls(urls: DataFrame, rules: dict[str, str] | None = None, least_share
         (F.coalesce(F.max(share) - F.min(share), F.lit(0.0)) <= agree).alias("alike"))
     overall = leaves.agg(F.sum("blocked") / F.greatest(F.sum("labelled"), F.lit(1))).first()[0] or 0.0
 
-    def purity(bad: Column, all_urls: Column) -> Column:
-        return (bad + strength * overall) / (all_urls + strength)
+    def impure(bad: Column, all_urls: Column) -> Column:
+        return (all_urls > 0) & ((bad + strength * overall) / (all_urls + strength) >= most_blocked)
 
     judged = leaves.withColumn("family", family).join(
         stored(merged, "urls"), (F.col("site") == F.col("of")) & (F.col("family") == F.col("kin"))).select(
-        "site", "branch", (F.when(F.col("alike"), purity(F.col("all_blocked"), F.col("all_labelled"))).otherwise(
-            purity(F.col("blocked"), F.col("labelled"))) >= most_blocked).alias("bad"))
+        "site", "branch", (F.when(F.col("alike"), impure(F.col("all_blocked"), F.col("all_labelled"))).otherwise(
+            impure(F.col("blocked"), F.col("labelled")))).alias("bad"))
     return rows.join(stored(judged, "urls"), (F.col("host") == F.col("site")) & (F.col("template") == F.col("branch")), "left").withColumn(
         "verdict", F.coalesce("label", F.when(F.col("bad"), "block").otherwise("allow"))).drop("site", "branch", "bad", "label")
 
