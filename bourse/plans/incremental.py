@@ -1,266 +1,140 @@
-"""Incremental maintenance of the clean tables and the rolling metrics.
+"""Upkeep of the clean and gold tables from new raw rows.
 
-Instead of rebuilding from the whole raw history, each step reads only the
-raw rows loaded after the stored watermark (a filter on the raw epoch column
-that reaches the Parquet scan), reduces them to the newest version per key
-with a partial aggregate, and merges that into the stored table:
-
-    stored rows whose key changed are replaced by the new version, and
-    removed when the new version is unusable.
-
-Loads (raw rows sharing ingested_at) are merged in ascending load order, so
-a merged version is always newer than the stored one. Every step commits a
-snapshot together with the new watermark; a stopped job resumes after the
-last committed load and never merges one twice.
-
-The rolling metrics follow the same steps: only tickers with a changed bar
-are recomputed, and only from their earliest changed date on; a trailing
-frame of 30 bars means earlier rows cannot change.
+The store keeps the newest version of every bar and article, unusable ones
+included. New rows are merged by taking the greatest version of stored and new
+ones, so it makes no difference whether rows arrive late, out of order or twice.
+The clean tables are the usable versions, and gold is recomputed only in the
+partitions that the new rows touch. All tables of a step are committed together.
 """
 
-from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bourse.functions import epoch_micros, strip_spaces
+from bourse.functions import epoch_micros
 from bourse.operators import cleaning, gold, staging
-from bourse.plans.snapshots import SnapshotTable
+from bourse.plans.snapshots import Snapshots, with_part
 from bourse.sources.tables import read_table
+from bourse.sources.workspace import job_dir, work_root
 
-URL_KEY = "url_key"
-
-
-@dataclass(frozen=True)
-class LoadRange:
-    after: int  # exclusive lower bound on raw ingested_at (epoch µs)
-    upto: int  # inclusive upper bound
-
-
-def merge_by_key(stored: DataFrame, changed_keys: DataFrame, new_rows: DataFrame, keys) -> DataFrame:
-    """stored minus every changed key, plus the new rows.
-
-    Keys compare NULL-safely: a NULL url is a key value of its own.
-    """
-    keys_only = changed_keys.select(*[F.col(k).alias(f"_key_{k}") for k in keys]).distinct()
-    match = [F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in keys]
-    kept = stored.join(keys_only, match, "left_anti")
-    return kept.unionByName(new_rows)
-
-
-def yearly_ranges(raw: DataFrame, column: str = "ingested_at") -> list[LoadRange]:
-    """Split the load history at calendar-year boundaries (UTC)."""
-    row = raw.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).collect()[0]
-    if row.lo is None:
-        return []
-    first_year = datetime.fromtimestamp(row.lo / 1e6, timezone.utc).year
-    last_year = datetime.fromtimestamp(row.hi / 1e6, timezone.utc).year
-    bounds = [epoch_micros(datetime(y + 1, 1, 1)) - 1 for y in range(first_year, last_year)] + [row.hi]
-    ranges, after = [], row.lo - 1
-    for upto in bounds:
-        ranges.append(LoadRange(after, upto))
-        after = upto
-    return ranges
-
-
-def _new_loads(raw: DataFrame, after: int, upto: int) -> DataFrame:
-    return raw.filter((F.col("ingested_at") > F.lit(after)) & (F.col("ingested_at") <= F.lit(upto)))
-
-
-def _count_loads(raw_slice: DataFrame) -> int:
-    return raw_slice.agg(F.count_distinct("ingested_at")).collect()[0][0]
-
-
-# Clean prices
-
-
-def newest_bar_versions(raw_slice: DataFrame) -> DataFrame:
-    """Newest version of each (ticker, date) among the given raw rows."""
-    staged = staging.stage_prices(raw_slice)
-    return cleaning.latest_versions(staged, cleaning.PRICE_KEY, cleaning.PRICE_VERSION)
-
-
-def merge_price_loads(stored: DataFrame, raw_slice: DataFrame) -> DataFrame:
-    """Merge later loads into a stored clean price table."""
-    newest = newest_bar_versions(raw_slice)
-    usable = cleaning.with_bar_metrics(newest.filter(cleaning.bar_is_usable())).select(*cleaning.SILVER_PRICE_COLUMNS)
-    return merge_by_key(stored, newest, usable, cleaning.PRICE_KEY)
-
+SCHEMAS = {
+    "bars": "ticker string, date date, ingested_at timestamp_ntz, close double, volume bigint, open double, high double, low double",
+    "articles": "ticker string, url string, ingested_at timestamp_ntz, title string, description string, source string, published_at timestamp_ntz",
+    "performance": (
+        "ticker string, date date, close double, volume bigint, avg_close_7d double, avg_close_30d double, "
+        "total_volume_7d bigint, avg_daily_return_7d double"),
+    "summary": (
+        "ticker string, date date, open double, high double, low double, close double, volume bigint, "
+        "daily_return_pct double, price_range double, news_article_count bigint, ingested_at timestamp_ntz"),
+    "volume": (
+        "ticker string, date date, article_count bigint, sources string, "
+        "earliest_article timestamp_ntz, latest_article timestamp_ntz"),
+    "loads": "ingested_at bigint, n_rows bigint",
+}
+VERSIONS = {"bars": (cleaning.PRICE_KEY, cleaning.PRICE_VERSION), "articles": (cleaning.NEWS_KEY, cleaning.NEWS_VERSION)}
+LONGEST_FRAME = 30
 
-class PriceUpserts:
-    """Keeps a clean price table, and optionally the rolling metrics, current."""
 
-    def __init__(self, spark: SparkSession, store_root: str, with_performance: bool = False):
-        self.spark = spark
-        self.prices = SnapshotTable(spark, f"{store_root}/silver_prices")
-        self.performance = SnapshotTable(spark, f"{store_root}/ticker_performance") if with_performance else None
+def silver_prices(bars: DataFrame) -> DataFrame:
+    """Clean prices from the newest version of each bar."""
+    return cleaning.with_bar_metrics(bars.filter(cleaning.bar_is_usable())).select(*cleaning.SILVER_PRICE_COLUMNS)
 
-    def watermark(self) -> int | None:
-        head = self.prices.latest()
-        return None if head is None else head.watermark
 
-    def merge(self, raw: DataFrame, load_range: LoadRange) -> bool:
-        """Merge the loads of `load_range` not merged yet; False when nothing was left."""
-        head = self.prices.latest()
-        after = load_range.after if head is None else max(load_range.after, head.watermark)
-        if after < load_range.upto:
-            slice_ = _new_loads(raw, after, load_range.upto)
-            stored = self.prices.read(_empty_silver_schema())
-            merged = merge_price_loads(stored, slice_)
-            self.prices.commit(merged, watermark=load_range.upto, n_loads=_count_loads(slice_))
-        if self.performance is not None:
-            self._catch_up_performance(raw)
-        return after < load_range.upto
+def silver_news(articles: DataFrame) -> DataFrame:
+    """Clean articles from the newest version of each article."""
+    return cleaning.trim_articles(articles.filter(cleaning.headline_is_usable())).select(*cleaning.SILVER_NEWS_COLUMNS)
 
-    def _catch_up_performance(self, raw: DataFrame):
-        prices_head = self.prices.latest()
-        perf_head = self.performance.latest()
-        done = None if perf_head is None else perf_head.watermark
-        if prices_head is None or done == prices_head.watermark:
-            return
-        after = -(2**63) if done is None else done
-        changed = newest_bar_versions(_new_loads(raw, after, prices_head.watermark))
-        silver_now = self.spark.read.parquet(prices_head.snapshot)
-        stored = self.performance.read(_empty_performance_schema())
-        updated = refresh_performance(stored, silver_now, changed)
-        self.performance.commit(updated, watermark=prices_head.watermark)
 
-    def run(self, raw: DataFrame, ranges: list[LoadRange]):
-        for r in ranges:
-            self.merge(raw, r)
-        return self
+def first_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per ticker the earliest `since` from which clean bars were added, removed or changed in value."""
+    values = F.struct("close", "volume", "daily_return_pct")
+    old, new = before.select("ticker", "date", values.alias("old")), after.select("ticker", "date", values.alias("new"))
+    return old.join(new, ["ticker", "date"], "full").where(~F.col("old").eqNullSafe(F.col("new"))).groupBy("ticker").agg(F.min("date").alias("since"))
 
 
-def refresh_performance(stored: DataFrame, silver_now: DataFrame, changed: DataFrame) -> DataFrame:
-    """Recompute rolling metrics of changed tickers from their earliest changed date.
+def refreshed_performance(stored: DataFrame, prices: DataFrame, changes: DataFrame) -> DataFrame:
+    """Rolling metrics recomputed from each ticker's first change on.
 
-    `changed` holds the (ticker, date) of every inserted, revised or deleted
-    bar. Rows before a ticker's first change keep their stored values; rows
-    from it on are recomputed from the ticker's current clean history.
+    Reads back only the bars before it that its longest trailing frame needs.
     """
-    start = changed.groupBy("ticker").agg(F.min("date").alias("_from"))
-    history = silver_now.join(start, "ticker", "inner")
-    recomputed = (
-        gold.rolling_metrics(history.drop("_from"))
-        .join(start, "ticker", "inner")
-        .filter(F.col("date") >= F.col("_from"))
-        .select(*gold.PERFORMANCE_COLUMNS)
-    )
-    kept = (
-        stored.join(start, "ticker", "left")
-        .filter(F.col("_from").isNull() | (F.col("date") < F.col("_from")))
-        .select(*gold.PERFORMANCE_COLUMNS)
-    )
-    return kept.unionByName(recomputed)
+    history = prices.join(changes, "ticker")
+    back = F.row_number().over(Window.partitionBy("ticker", F.col("date") < F.col("since")).orderBy(F.col("date").desc()))
+    needed = history.withColumn("back", back).where((F.col("date") >= F.col("since")) | (F.col("back") < LONGEST_FRAME))
+    fresh = gold.rolling_metrics(needed).join(changes, "ticker").where(F.col("date") >= F.col("since"))
+    kept = stored.join(changes, "ticker", "left").where(F.col("since").isNull() | (F.col("date") < F.col("since")))
+    return kept.select(*gold.PERFORMANCE_COLUMNS).union(fresh.select(*gold.PERFORMANCE_COLUMNS))
 
 
-# Clean news
+def merge(store: Snapshots, new: dict[str, DataFrame], derived: tuple[str, ...] = (), loads: DataFrame | None = None):
+    """Merge staged rows (`bars`, `articles`) and refresh the `derived` gold tables, in one commit.
 
-
-def newest_article_versions(raw_slice: DataFrame) -> DataFrame:
-    """Newest version of each (ticker, untrimmed url) among the given raw rows."""
-    staged = staging.stage_news(raw_slice)
-    return cleaning.latest_versions(staged, cleaning.NEWS_KEY, cleaning.NEWS_VERSION)
-
-
-def stored_article_rows(d: DataFrame) -> DataFrame:
-    """Chosen article versions in the stored layout: silver columns plus the raw url key."""
-    return d.select(
-        "ticker",
-        strip_spaces("source").alias("source"),
-        strip_spaces("title").alias("title"),
-        strip_spaces("description").alias("description"),
-        strip_spaces("url").alias("url"),
-        "published_at",
-        "ingested_at",
-        F.col("published_at").cast("date").alias("published_date"),
-        URL_KEY,
-    )
-
-
-def merge_article_loads(stored: DataFrame, raw_slice: DataFrame) -> DataFrame:
-    """Merge later news loads into a stored clean article table (with url_key)."""
-    newest = newest_article_versions(raw_slice)
-    rows = stored_article_rows(newest.filter(cleaning.headline_is_usable()).withColumn(URL_KEY, F.col("url")))
-    changed = newest.select("ticker", F.col("url").alias(URL_KEY))
-    return merge_by_key(stored, changed, rows, ["ticker", URL_KEY])
-
-
-class NewsUpserts:
-    """Keeps a clean article table current, keyed by (ticker, untrimmed url)."""
-
-    def __init__(self, spark: SparkSession, store_root: str):
-        self.spark = spark
-        self.articles = SnapshotTable(spark, f"{store_root}/silver_news")
-
-    def merge(self, raw: DataFrame, load_range: LoadRange) -> bool:
-        head = self.articles.latest()
-        after = load_range.after if head is None else max(load_range.after, head.watermark)
-        if after >= load_range.upto:
-            return False
-        slice_ = _new_loads(raw, after, load_range.upto)
-        stored = self.articles.read(_empty_news_store_schema())
-        self.articles.commit(merge_article_loads(stored, slice_), watermark=load_range.upto, n_loads=_count_loads(slice_))
-        return True
-
-    def run(self, raw: DataFrame, ranges: list[LoadRange]):
-        for r in ranges:
-            self.merge(raw, r)
-        return self
-
-    def current(self) -> DataFrame:
-        return self.articles.read(_empty_news_store_schema()).select(*cleaning.SILVER_NEWS_COLUMNS)
-
-
-def _empty_silver_schema():
-    return (
-        "ticker string, date date, open double, high double, low double, close double, volume bigint, "
-        "daily_return_pct double, price_range double, ingested_at timestamp_ntz"
-    )
-
-
-def _empty_performance_schema():
-    return (
-        "ticker string, date date, close double, volume bigint, avg_close_7d double, avg_close_30d double, "
-        "total_volume_7d bigint, avg_daily_return_7d double"
-    )
-
-
-def _empty_news_store_schema():
-    return (
-        "ticker string, source string, title string, description string, url string, "
-        "published_at timestamp_ntz, ingested_at timestamp_ntz, published_date date, url_key string"
-    )
+    `loads` (a row per merged load) is recorded with them. Merging the same
+    rows again changes nothing, so a step that was stopped is simply repeated.
+    """
+    work_root(store.spark)
+    newest = {name: with_part(cleaning.latest_versions(rows, *VERSIONS[name])).checkpoint() for name, rows in new.items()}
+    touched = sorted({r.part for rows in newest.values() for r in rows.select("part").distinct().collect()})
+    tables, current = {}, {}
+    for name in ("bars", "articles"):
+        current[name] = store.read(name, touched)
+        if name in newest:
+            keys, version = VERSIONS[name]
+            merged = cleaning.latest_versions(current[name].unionByName(newest[name].drop("part")), keys, version)
+            tables[name] = current[name] = with_part(merged).checkpoint()
+    if "performance" in derived:
+        changes = first_changes(silver_prices(store.read("bars", touched)), silver_prices(current["bars"]))
+        tables["performance"] = with_part(refreshed_performance(store.read("performance", touched), silver_prices(current["bars"]), changes))
+    if "summary" in derived:
+        tables["summary"] = with_part(gold.daily_stock_summary(silver_prices(current["bars"]), silver_news(current["articles"])))
+    if "volume" in derived:
+        tables["volume"] = with_part(gold.news_volume(silver_news(current["articles"])))
+    if loads is not None:
+        # Recorded loads are only ever added to: each step's are a partition of their own.
+        tables["loads"] = loads.withColumn("part", F.lit(-1 - len(store.folders("loads"))))
+    store.commit(tables, touched)
+
+
+def unmerged(raw: DataFrame, store: Snapshots) -> DataFrame:
+    """Raw rows of loads not merged yet, however old their load time is."""
+    return raw.join(store.read("loads").select("ingested_at"), "ingested_at", "left_anti")
+
+
+def load_years(raw: DataFrame) -> list[tuple[int, int]]:
+    """The load history cut at the turn of each year (UTC): first and last epoch µs."""
+    low, high = raw.agg(F.min("ingested_at"), F.max("ingested_at")).first()
+    if low is None:
+        return []
+    years = range(*(datetime.fromtimestamp(t / 1e6, timezone.utc).year + k for k, t in enumerate((low, high))))
+    return [(epoch_micros(datetime(year, 1, 1)), epoch_micros(datetime(year + 1, 1, 1)) - 1) for year in years]
 
 
-# Jobs over a data root
+def merge_loads(store: Snapshots, raw: DataFrame, kind: str, derived: tuple[str, ...] = ()):
+    """Merge every load of `raw` that isn't recorded yet, a year of them at a time."""
+    stage = {"bars": staging.stage_prices, "articles": staging.stage_news}[kind]
+    for first, last in load_years(unmerged(raw, store)):
+        rows = unmerged(raw.where(F.col("ingested_at").between(first, last)), store)
+        loads = rows.groupBy("ingested_at").agg(F.count("*").alias("n_rows")).checkpoint()
+        if not loads.isEmpty():
+            merge(store, {kind: stage(rows)}, derived, loads)
 
 
 def upsert_silver_prices(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
-    """Merge the whole raw price history load by load (in yearly steps)."""
-    from bourse.sources.workspace import new_run_dir
-
-    store_root = store_root or new_run_dir(spark, "upsert_silver_prices")
-    raw = read_table(spark, root, "price_bars")
-    upserts = PriceUpserts(spark, store_root).run(raw, yearly_ranges(raw))
-    return upserts.prices.read(_empty_silver_schema())
+    """Clean prices, kept current by merging the loads not merged before."""
+    store = Snapshots(spark, store_root or job_dir(spark, "upsert_silver_prices", root), SCHEMAS)
+    merge_loads(store, read_table(spark, root, "price_bars"), "bars")
+    return silver_prices(store.read("bars"))
 
 
 def upsert_silver_news(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
-    """Merge the whole raw news history load by load (in yearly steps)."""
-    from bourse.sources.workspace import new_run_dir
-
-    store_root = store_root or new_run_dir(spark, "upsert_silver_news")
-    raw = read_table(spark, root, "raw_articles")
-    return NewsUpserts(spark, store_root).run(raw, yearly_ranges(raw)).current()
+    """Clean articles, kept current by merging the loads not merged before."""
+    store = Snapshots(spark, store_root or job_dir(spark, "upsert_silver_news", root), SCHEMAS)
+    merge_loads(store, read_table(spark, root, "raw_articles"), "articles")
+    return silver_news(store.read("articles"))
 
 
 def incremental_ticker_performance(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
-    """Keep the rolling metrics current while merging the price history."""
-    from bourse.sources.workspace import new_run_dir
-
-    store_root = store_root or new_run_dir(spark, "incremental_ticker_performance")
-    raw = read_table(spark, root, "price_bars")
-    upserts = PriceUpserts(spark, store_root, with_performance=True).run(raw, yearly_ranges(raw))
-    return upserts.performance.read(_empty_performance_schema())
+    """Rolling metrics, recomputed only where merged loads changed a bar's values."""
+    store = Snapshots(spark, store_root or job_dir(spark, "incremental_ticker_performance", root), SCHEMAS)
+    merge_loads(store, read_table(spark, root, "price_bars"), "bars", ("performance",))
+    return store.read("performance")

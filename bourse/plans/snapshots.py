@@ -1,73 +1,65 @@
-"""Tables kept as immutable Parquet snapshots plus an append-only commit log.
+"""Tables that change together, kept as Parquet folders and one commit log.
 
-Plain Parquet has neither an atomic overwrite nor MERGE. A table here is a
-folder of snapshots and a `_commits` log: a new version is written to a
-fresh snapshot folder first, and only then is one row appended to the log
-naming it. Readers follow the newest log row, so a stop at any point leaves
-the previous version visible, and a retried step simply writes a new
-snapshot. The log also records the progress marker of the step (a load
-watermark or a micro-batch id), which is how jobs resume exactly once.
+Plain Parquet has neither an atomic overwrite nor MERGE. A commit writes the
+changed partitions of every table to a new folder and then appends one log row
+that names the current folder of each partition. Readers follow the newest row,
+so a stop at any point leaves the previous version of all tables visible, and
+partitions that a commit doesn't touch keep their files.
 """
 
 import uuid
-from dataclasses import dataclass
-from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-LOG_SCHEMA = (
-    "seq long, snapshot string, watermark long, batch_id long, n_loads long, writer string, "
-    "committed_at timestamp_ntz"
-)
+LOG_SCHEMA = "seq long, folders map<string, map<int, string>>"
+PARTITIONS = 64
 
 
-@dataclass(frozen=True)
-class Commit:
-    seq: int
-    snapshot: str
-    watermark: int | None
-    batch_id: int | None
-    n_loads: int | None
-    writer: str | None = None
+def with_part(df: DataFrame) -> DataFrame:
+    """Add the partition that a row's ticker belongs to."""
+    return df.withColumn("part", F.pmod(F.xxhash64("ticker"), F.lit(PARTITIONS)).cast("int"))
 
 
-class SnapshotTable:
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
+class Snapshots:
+    """The tables under `path`; `schemas` gives each one's columns."""
 
-    @property
-    def log_path(self) -> str:
-        return f"{self.path}/_commits"
+    def __init__(self, spark: SparkSession, path: str, schemas: dict[str, str]):
+        self.spark, self.path, self.schemas = spark, path.rstrip("/"), schemas
 
-    def latest(self) -> Commit | None:
-        """The newest commit, or None for a table never committed."""
+    def _newest(self) -> tuple[int, dict[str, dict[int, str]]]:
         try:
-            log = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
-            row = log.orderBy(F.col("seq").desc()).limit(1).collect()
-        except AnalysisException:
-            return None
-        if not row:
-            return None
-        r = row[0]
-        return Commit(r.seq, r.snapshot, r.watermark, r.batch_id, r.n_loads, r.writer)
+            log = self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.path}/_commits")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return -1, {}
+        row = log.orderBy(F.col("seq").desc()).first()
+        return (row.seq, row.folders) if row else (-1, {})
 
-    def read(self, schema=None) -> DataFrame | None:
-        """The current version, or an empty frame of `schema` (None if no schema)."""
-        head = self.latest()
-        if head is None:
-            return None if schema is None else self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(head.snapshot)
+    def folders(self, name: str) -> dict[int, str]:
+        """The current folder of each partition of a table."""
+        return self._newest()[1].get(name, {})
 
-    def commit(self, df: DataFrame, watermark=None, batch_id=None, n_loads=None, writer=None) -> Commit:
-        """Write `df` as the next version, then record it in the log."""
-        head = self.latest()
-        seq = 0 if head is None else head.seq + 1
-        snapshot = f"{self.path}/snapshots/{seq:08d}-{uuid.uuid4().hex}"
-        df.write.parquet(snapshot)
-        now = datetime.now(timezone.utc).replace(tzinfo=None)
-        entry = self.spark.createDataFrame([(seq, snapshot, watermark, batch_id, n_loads, writer, now)], LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(self.log_path)
-        return Commit(seq, snapshot, watermark, batch_id, n_loads, writer)
+    def read(self, name: str, parts: list[int] | None = None) -> DataFrame:
+        """A table as last committed, or only its partitions `parts`."""
+        found = [path for part, path in self.folders(name).items() if parts is None or part in parts]
+        if not found:
+            return self.spark.createDataFrame([], self.schemas[name])
+        return self.spark.read.schema(self.schemas[name]).parquet(*found)
+
+    def commit(self, tables: dict[str, DataFrame], parts: list[int]):
+        """Replace the partitions `parts` of the given tables, all in one step.
+
+        Each table has a `part` column besides its own ones.
+        """
+        seq, folders = self._newest()
+        target = f"{self.path}/data/{seq + 1:08d}-{uuid.uuid4().hex}"
+        for name, df in tables.items():
+            df.repartition("part").write.partitionBy("part").parquet(f"{target}/{name}")
+            written = self.spark.read.schema(f"{self.schemas[name]}, part int").parquet(f"{target}/{name}").select("part").distinct()
+            kept = {part: path for part, path in folders.get(name, {}).items() if part not in parts}
+            folders[name] = kept | {r.part: f"{target}/{name}/part={r.part}" for r in written.collect()}
+        entry = self.spark.createDataFrame([(seq + 1, folders)], LOG_SCHEMA)
+        entry.coalesce(1).write.mode("append").parquet(f"{self.path}/_commits")

@@ -4,6 +4,7 @@ On a cluster this is the shared folder named by `spark.checkpoint.dir`.
 Only a local session without that setting gets a scratch folder of its own.
 """
 
+import hashlib
 import tempfile
 import uuid
 
@@ -29,3 +30,8 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder for one run of `job` under the work root."""
     return f"{work_root(spark)}/bourse/{job}/{uuid.uuid4().hex}"
+
+
+def job_dir(spark: SparkSession, job: str, root: str) -> str:
+    """The lasting folder of `job` over the tables under `root`, which later runs resume from."""
+    return f"{work_root(spark)}/bourse/{job}/{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:16]}"

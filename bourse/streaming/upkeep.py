@@ -1,16 +1,9 @@
 """Streaming upkeep of the clean and gold tables.
 
-Raw rows are read as a file stream. A streaming aggregation keeps, in the
-state store, the newest version of every key seen so far (the same
-`max(struct(...))` the batch jobs use), so rows arriving late or out of
-order never displace a newer version and no row is dropped as late. In
-update mode each micro-batch emits the keys it touched; `foreachBatch`
-merges them into snapshot tables (replace the key, or delete it when the
-newest version is unusable) and refreshes the gold table derived from them.
-
-Progress lives in the stream checkpoint, and every snapshot commit records
-its micro-batch id: a batch replayed after a restart is recognised and not
-applied twice.
+Raw rows are read as a file stream and merged into the same store as the batch
+loads (`bourse.plans.incremental`). The store itself holds the newest version of
+each key, so the stream needs no state of its own, late rows are never dropped,
+and a micro-batch that is replayed after a stop merges to the same tables.
 """
 
 import os
@@ -18,217 +11,61 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bourse.operators import cleaning, gold, staging
-from bourse.plans.incremental import merge_by_key, stored_article_rows, URL_KEY
-from bourse.plans.snapshots import SnapshotTable
+from bourse.operators import staging
+from bourse.plans.incremental import SCHEMAS, merge, silver_prices
+from bourse.plans.snapshots import Snapshots
 from bourse.schemas import PRICE_BARS, RAW_ARTICLES
 from bourse.sources.tables import table_path
-from bourse.sources.workspace import new_run_dir
-
-SILVER_PRICES_SCHEMA = (
-    "ticker string, date date, open double, high double, low double, close double, volume bigint, "
-    "daily_return_pct double, price_range double, ingested_at timestamp_ntz"
-)
-NEWS_STORE_SCHEMA = (
-    "ticker string, source string, title string, description string, url string, "
-    "published_at timestamp_ntz, ingested_at timestamp_ntz, published_date date, url_key string"
-)
-SUMMARY_SCHEMA = (
-    "ticker string, date date, open double, high double, low double, close double, volume bigint, "
-    "daily_return_pct double, price_range double, news_article_count bigint, ingested_at timestamp_ntz"
-)
-VOLUME_SCHEMA = (
-    "ticker string, date date, article_count bigint, sources string, "
-    "earliest_article timestamp_ntz, latest_article timestamp_ntz"
-)
-
-
-def _raw_stream(spark: SparkSession, root: str, name: str, schema) -> DataFrame:
-    """A file stream over table `name`, one file per micro-batch, in file order.
+from bourse.sources.workspace import job_dir
+
+STAGED = {"bars": ("price_bars", PRICE_BARS, staging.stage_prices), "articles": ("raw_articles", RAW_ARTICLES, staging.stage_news)}
+
+
+def staged_stream(spark: SparkSession, root: str, kind: str, files_per_batch: int | None = None) -> DataFrame:
+    """A raw table as a stream of staged rows, with their `kind`.
 
     A table stored as a folder of files is streamed as it is; a table that is
     a single local file is streamed from its folder with a file-name filter.
     """
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+    name, schema, stage = STAGED[kind]
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     path = table_path(root, name)
     if "://" not in path and os.path.isfile(path):
-        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
-    return reader.parquet(path)
-
-
-def newest_bar_stream(spark: SparkSession, root: str) -> DataFrame:
-    staged = staging.stage_prices(_raw_stream(spark, root, "price_bars", PRICE_BARS))
-    return cleaning.latest_versions(staged, cleaning.PRICE_KEY, cleaning.PRICE_VERSION)
-
-
-def newest_article_stream(spark: SparkSession, root: str) -> DataFrame:
-    staged = staging.stage_news(_raw_stream(spark, root, "raw_articles", RAW_ARTICLES))
-    return cleaning.latest_versions(staged, cleaning.NEWS_KEY, cleaning.NEWS_VERSION)
-
-
-class Upkeep:
-    """Snapshot tables under one folder, updated by micro-batches."""
-
-    def __init__(self, spark: SparkSession, work: str):
-        self.spark = spark
-        self.work = work.rstrip("/")
-        self.prices = SnapshotTable(spark, f"{self.work}/silver_prices")
-        self.news = SnapshotTable(spark, f"{self.work}/silver_news")
-        self.volume = SnapshotTable(spark, f"{self.work}/news_volume")
-        self.summary = SnapshotTable(spark, f"{self.work}/daily_stock_summary")
-
-    @staticmethod
-    def _done(table: SnapshotTable, stream: str, batch_id: int) -> bool:
-        """True when micro-batch `batch_id` of `stream` is already committed."""
-        head = table.latest()
-        return head is not None and head.writer == stream and head.batch_id is not None and head.batch_id >= batch_id
-
-    def merge_bars(self, changed: DataFrame, batch_id: int) -> DataFrame | None:
-        """Merge changed bars; return the (ticker, date) days they touch."""
-        if self._done(self.prices, "prices", batch_id):
-            return None
-        # The micro-batch is written to the shared checkpoint folder first, so
-        # the merge reads it once and its lineage ends there.
-        changed = changed.checkpoint()
-        usable = cleaning.with_bar_metrics(changed.filter(cleaning.bar_is_usable())).select(*cleaning.SILVER_PRICE_COLUMNS)
-        merged = merge_by_key(self.prices.read(SILVER_PRICES_SCHEMA), changed, usable, cleaning.PRICE_KEY)
-        self.prices.commit(merged, batch_id=batch_id, writer="prices")
-        return changed.select("ticker", "date").distinct()
-
-    def merge_articles(self, changed: DataFrame, batch_id: int) -> DataFrame | None:
-        """Merge changed articles; return the (ticker, date) days whose counts change.
-
-        A changed article moves its old day (from the stored version) and its
-        new day, so both are returned.
-        """
-        if self._done(self.news, "news", batch_id):
-            return None
-        changed = changed.checkpoint()
-        rows = stored_article_rows(changed.filter(cleaning.headline_is_usable()).withColumn(URL_KEY, F.col("url")))
-        keys = changed.select("ticker", F.col("url").alias(URL_KEY))
-        stored = self.news.read(NEWS_STORE_SCHEMA)
-        old_days = stored.join(
-            keys.select(F.col("ticker").alias("_t"), F.col(URL_KEY).alias("_u")),
-            (F.col("ticker") == F.col("_t")) & F.col(URL_KEY).eqNullSafe(F.col("_u")),
-            "left_semi",
-        ).select("ticker", F.col("published_date").alias("date"))
-        new_days = rows.select("ticker", F.col("published_date").alias("date"))
-        touched = old_days.unionByName(new_days).distinct().checkpoint()
-        self.news.commit(merge_by_key(stored, keys, rows, ["ticker", URL_KEY]), batch_id=batch_id, writer="news")
-        return touched
-
-    def clean_prices(self) -> DataFrame:
-        return self.prices.read(SILVER_PRICES_SCHEMA)
-
-    def clean_news(self) -> DataFrame:
-        return self.news.read(NEWS_STORE_SCHEMA).select(*cleaning.SILVER_NEWS_COLUMNS)
-
-    @staticmethod
-    def _on_days(df: DataFrame, days: DataFrame, date_col: str) -> DataFrame:
-        d = days.select(F.col("ticker").alias("_t"), F.col("date").alias("_d"))
-        match = (F.col("ticker") == F.col("_t")) & F.col(date_col).eqNullSafe(F.col("_d"))
-        return df.join(d, match, "left_semi")
-
-    @staticmethod
-    def _off_days(df: DataFrame, days: DataFrame, date_col: str) -> DataFrame:
-        d = days.select(F.col("ticker").alias("_t"), F.col("date").alias("_d"))
-        match = (F.col("ticker") == F.col("_t")) & F.col(date_col).eqNullSafe(F.col("_d"))
-        return df.join(d, match, "left_anti")
-
-    def refresh_volume(self, batch_id: int, touched: DataFrame | None):
-        """Recompute news volume only for the touched (ticker, day) groups."""
-        if touched is None:
-            return
-        stored = self.volume.read(VOLUME_SCHEMA)
-        fresh = gold.news_volume(self._on_days(self.clean_news(), touched, "published_date"))
-        self.volume.commit(self._off_days(stored, touched, "date").unionByName(fresh), batch_id=batch_id)
-
-    def refresh_summary(self, batch_id: int, touched: DataFrame | None):
-        """Recompute summary rows only for the touched (ticker, day) pairs."""
-        if touched is None:
-            return
-        stored = self.summary.read(SUMMARY_SCHEMA)
-        prices = self._on_days(self.clean_prices(), touched, "date")
-        news = self._on_days(self.clean_news(), touched, "published_date")
-        fresh = gold.daily_stock_summary(prices, news)
-        self.summary.commit(self._off_days(stored, touched, "date").unionByName(fresh), batch_id=batch_id)
-
-    def run(self, stream: DataFrame, name: str, step):
-        query = (
-            stream.writeStream.outputMode("update")
-            .foreachBatch(step)
-            .option("checkpointLocation", f"{self.work}/_checkpoints/{name}")
-            .trigger(availableNow=True)
-            .start()
-        )
-        query.awaitTermination()
-        return query
-
-
-def stream_silver_prices(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
-    """Keep the clean price table current from the raw price stream."""
-    upkeep = Upkeep(spark, work or new_run_dir(spark, "stream_silver_prices"))
-    upkeep.run(newest_bar_stream(spark, root), "prices", upkeep.merge_bars)
-    return upkeep.clean_prices()
-
+        reader, path = reader.option("pathGlobFilter", os.path.basename(path)), os.path.dirname(path)
+    return stage(reader.parquet(path)).withColumn("kind", F.lit(kind))
 
-def stream_news_volume(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
-    """Keep daily news volume current from the raw article stream."""
-    upkeep = Upkeep(spark, work or new_run_dir(spark, "stream_news_volume"))
 
-    def step(changed, batch_id):
-        upkeep.refresh_volume(batch_id, upkeep.merge_articles(changed, batch_id))
+def keep_current(spark: SparkSession, root: str, work: str, kinds: tuple[str, ...], derived: tuple[str, ...] = (),
+                 files_per_batch: int | None = None) -> Snapshots:
+    """Merge all raw rows not seen yet into the tables under `work`, micro-batch by micro-batch."""
+    store = Snapshots(spark, f"{work.rstrip('/')}/tables", SCHEMAS)
+    streams = [staged_stream(spark, root, kind, files_per_batch) for kind in kinds]
+    stream = streams[0] if len(streams) == 1 else streams[0].unionByName(streams[1], allowMissingColumns=True)
 
-    upkeep.run(newest_article_stream(spark, root), "news", step)
-    return upkeep.volume.read(VOLUME_SCHEMA)
+    def step(batch: DataFrame, _: int):
+        columns = {kind: [c.split()[0] for c in SCHEMAS[kind].split(", ")] for kind in kinds}
+        merge(store, {kind: batch.where(F.col("kind") == kind).select(*columns[kind]) for kind in kinds}, derived)
 
+    query = stream.writeStream.foreachBatch(step).option("checkpointLocation", f"{work.rstrip('/')}/progress").trigger(availableNow=True).start()
+    query.awaitTermination()
+    return store
 
-# Version fields of both row kinds, in ranking order. A bar leaves the
-# article fields NULL and an article the bar fields, so within one kind the
-# order is exactly that kind's own version order.
-_BOTH_VERSIONS = ["ingested_at", "close", "volume", "open", "high", "low", "title", "description", "source", "published_at"]
-_FIELD_TYPES = {
-    "close": "double", "volume": "bigint", "open": "double", "high": "double", "low": "double",
-    "title": "string", "description": "string", "source": "string", "published_at": "timestamp_ntz",
-}
 
+def stream_silver_prices(spark: SparkSession, root: str, work: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """Keep the clean price table current from the raw price stream."""
+    work = work or job_dir(spark, "stream_silver_prices", root)
+    return silver_prices(keep_current(spark, root, work, ("bars",), (), files_per_batch).read("bars"))
 
-def newest_version_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Both raw streams in one: the newest version of every bar and article key."""
-
-    def shaped(df: DataFrame, kind: str) -> DataFrame:
-        fields = [
-            (F.col(c) if c in df.columns else F.lit(None).cast(_FIELD_TYPES[c])).alias(c) for c in _BOTH_VERSIONS
-        ]
-        date = F.col("date") if "date" in df.columns else F.lit(None).cast("date")
-        url = F.col("url") if "url" in df.columns else F.lit(None).cast("string")
-        return df.select(F.lit(kind).alias("kind"), "ticker", date.alias("date"), url.alias("url"), F.struct(*fields).alias("v"))
-
-    bars = shaped(staging.stage_prices(_raw_stream(spark, root, "price_bars", PRICE_BARS)), "bar")
-    articles = shaped(staging.stage_news(_raw_stream(spark, root, "raw_articles", RAW_ARTICLES)), "article")
-    return bars.unionByName(articles).groupBy("kind", "ticker", "date", "url").agg(F.max("v").alias("v"))
 
+def stream_news_volume(spark: SparkSession, root: str, work: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """Keep daily news volume current from the raw article stream."""
+    work = work or job_dir(spark, "stream_news_volume", root)
+    return keep_current(spark, root, work, ("articles",), ("volume",), files_per_batch).read("volume")
 
-def stream_daily_summary(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
-    """Keep the daily summary current from both raw streams, read together.
 
-    Each micro-batch may carry bars, articles or both, in any order; an
-    article may arrive before or after its day's bar.
-    """
-    upkeep = Upkeep(spark, work or new_run_dir(spark, "stream_daily_summary"))
-
-    def step(changed, batch_id):
-        changed = changed.checkpoint()
-        bars = changed.filter(F.col("kind") == "bar").select(
-            "ticker", "date", *[F.col(f"v.{c}").alias(c) for c in cleaning.PRICE_VERSION]
-        )
-        articles = changed.filter(F.col("kind") == "article").select(
-            "ticker", "url", *[F.col(f"v.{c}").alias(c) for c in cleaning.NEWS_VERSION]
-        )
-        touched = [t for t in (upkeep.merge_bars(bars, batch_id), upkeep.merge_articles(articles, batch_id)) if t is not None]
-        if touched:
-            days = touched[0] if len(touched) == 1 else touched[0].unionByName(touched[1]).distinct()
-            upkeep.refresh_summary(batch_id, days)
-
-    upkeep.run(newest_version_stream(spark, root), "both", step)
-    return upkeep.summary.read(SUMMARY_SCHEMA)
+def stream_daily_summary(spark: SparkSession, root: str, work: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """Keep the daily summary current from both raw streams, whichever rows come first."""
+    work = work or job_dir(spark, "stream_daily_summary", root)
+    return keep_current(spark, root, work, ("bars", "articles"), ("summary",), files_per_batch).read("summary")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bourse.plans import incremental, jobs, refresh
-from bourse.plans.snapshots import SnapshotTable
+from bourse.plans.snapshots import Snapshots
 from bourse.sources.tables import read_table
 from bourse.streaming import upkeep
 
@@ -48,34 +48,69 @@ def test_approx_quantiles_rank_error(spark, root):
             assert v in xs and (lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1)
 
 
-def test_upserts_resume_without_merging_twice(spark, root, tmp_path):
-    raw = read_table(spark, root, "price_bars")
-    ranges = incremental.yearly_ranges(raw)
-    store = str(tmp_path / "store")
-    first = incremental.PriceUpserts(spark, store, with_performance=True)
-    first.merge(raw, ranges[0])
-    # A new process picks up where the log says and merges every range once.
-    resumed = incremental.PriceUpserts(spark, store, with_performance=True)
-    assert resumed.merge(raw, ranges[0]) is False
-    resumed.run(raw, ranges)
-    assert same_rows(resumed.prices.read(), jobs.silver_prices(spark, root))
-    assert same_rows(resumed.performance.read(), jobs.ticker_performance(spark, root))
-    log = spark.read.parquet(f"{store}/silver_prices/_commits")
-    assert log.count() == len(ranges)
+class Stopped(RuntimeError):
+    pass
 
 
-def test_upsert_news_equals_batch(spark, root, tmp_path):
-    assert same_rows(incremental.upsert_silver_news(spark, root, str(tmp_path)), jobs.silver_news(spark, root))
+def stop_once(monkeypatch, place):
+    """Make the next commit stop before anything is written, before its log row or right after it."""
+    commit, state = Snapshots.commit, {"armed": True}
 
+    def stopping(self, tables, parts):
+        if not state["armed"]:
+            return commit(self, tables, parts)
+        state["armed"] = False
+        if place == "unlogged":
+            next(iter(tables.values())).drop("part").write.parquet(f"{self.path}/data/left-behind")
+        if place == "logged":
+            commit(self, tables, parts)
+        raise Stopped(place)
 
-def test_stream_restart_resumes(spark, tmp_path):
-    root = data_dir("odd")
-    work = str(tmp_path / "stream")
-    first = upkeep.stream_silver_prices(spark, root, work)
-    again = upkeep.stream_silver_prices(spark, root, work)
-    assert same_rows(again, first)
-    assert same_rows(again, jobs.silver_prices(spark, root))
-    assert SnapshotTable(spark, f"{work}/silver_prices").latest().seq == 0
+    monkeypatch.setattr(Snapshots, "commit", stopping)
+
+
+def small_raw(spark, tmp_path, files=3):
+    """A raw folder whose rows lie in shuffled files, so that load times come out of order."""
+    root = str(tmp_path / "raw")
+    for name in ["price_bars", "raw_articles"]:
+        read_table(spark, data_dir("odd"), name).repartition(files).write.parquet(f"{root}/{name}.parquet")
+    return root
+
+
+@pytest.mark.parametrize("place", ["unwritten", "unlogged", "logged"])
+def test_stopped_jobs_resume_to_the_batch_result(spark, tmp_path, monkeypatch, place):
+    root = small_raw(spark, tmp_path)
+    for job, batch in [
+        (incremental.incremental_ticker_performance, jobs.ticker_performance),
+        (upkeep.stream_silver_prices, jobs.silver_prices),
+        (upkeep.stream_daily_summary, jobs.daily_stock_summary),
+    ]:
+        work = str(tmp_path / job.__name__)
+        stop_once(monkeypatch, place)
+        with pytest.raises(Exception, match=place):
+            job(spark, root, work)
+        assert same_rows(job(spark, root, work), batch(spark, root))
+        monkeypatch.undo()
+
+
+def test_late_load_is_merged_and_repeats_change_nothing(spark, tmp_path):
+    source, root, store = read_table(spark, data_dir("odd"), "price_bars"), str(tmp_path / "raw"), str(tmp_path / "store")
+    late = source.agg(F.percentile_approx("ingested_at", 0.3)).first()[0]
+    source.where(F.col("ingested_at") != late).write.parquet(f"{root}/price_bars.parquet")
+    incremental.incremental_ticker_performance(spark, root, store)
+    tables = Snapshots(spark, store, incremental.SCHEMAS)
+    before = {name: tables.folders(name) for name in ("bars", "performance")}
+    incremental.incremental_ticker_performance(spark, root, store)
+    assert before == {name: tables.folders(name) for name in before}
+    source.where(F.col("ingested_at") == late).write.mode("append").parquet(f"{root}/price_bars.parquet")
+    assert same_rows(incremental.incremental_ticker_performance(spark, root, store), jobs.ticker_performance(spark, root))
+    kept = [part for part, path in tables.folders("bars").items() if before["bars"].get(part) == path]
+    assert 0 < len(kept) < len(before["bars"])
+
+
+def test_upserts_equal_batch(spark, root, tmp_path):
+    assert same_rows(incremental.upsert_silver_prices(spark, root, str(tmp_path / "a")), jobs.silver_prices(spark, root))
+    assert same_rows(incremental.upsert_silver_news(spark, root, str(tmp_path / "b")), jobs.silver_news(spark, root))
 
 
 def test_stream_summary_equals_batch(spark, root, tmp_path):
@@ -108,14 +143,9 @@ def test_unknown_ticker_is_refused(spark, root):
 
 
 def test_streams_over_many_out_of_order_batches(spark, tmp_path):
-    """Raw rows split into shuffled files arrive as several micro-batches, out of load order."""
-    source = data_dir("odd")
-    root = str(tmp_path / "raw")
-    for name in ["price_bars", "raw_articles"]:
-        read_table(spark, source, name).repartition(5).write.parquet(f"{root}/{name}.parquet")
-    work = str(tmp_path / "work")
-    assert same_rows(upkeep.stream_news_volume(spark, root, f"{work}/volume"), jobs.news_volume(spark, root))
-    summary = upkeep.stream_daily_summary(spark, root, f"{work}/summary")
+    """Rows arrive in several micro-batches, out of load order."""
+    root = small_raw(spark, tmp_path)
+    volume = upkeep.stream_news_volume(spark, root, str(tmp_path / "volume"), files_per_batch=1)
+    assert same_rows(volume, jobs.news_volume(spark, root))
+    summary = upkeep.stream_daily_summary(spark, root, str(tmp_path / "summary"), files_per_batch=1)
     assert same_rows(summary, jobs.daily_stock_summary(spark, root))
-    # Five files per table, read together: one commit per micro-batch, five in all.
-    assert SnapshotTable(spark, f"{work}/summary/daily_stock_summary").latest().seq == 4
