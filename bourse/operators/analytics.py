@@ -90,9 +90,12 @@ def price_news_correlation(summary: DataFrame) -> DataFrame:
 
 
 def approx_source_reach(silver_news: DataFrame) -> DataFrame:
-    """Approximate distinct sources per ticker (mergeable HLL sketch) and exact row count."""
+    """Approximate distinct sources per ticker (mergeable HLL sketch) and exact row count.
+
+    The sketch skips empty strings, so each source is counted with a character before it.
+    """
     return silver_news.groupBy("ticker").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.col("source"), HLL_LG_K)).cast("long").alias("approx_sources"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), "source"), HLL_LG_K)).cast("long").alias("approx_sources"),
         F.count(F.lit(1)).alias("exact_articles"),
     )
 

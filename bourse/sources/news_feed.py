@@ -17,9 +17,11 @@ UNKNOWN_SOURCE = "Unknown"
 INVALID_JSON_MESSAGE = "response body is not valid JSON"
 NO_BODY_MESSAGE = "empty response"
 
-# ISO 8601 date-time: date, optional time with fraction, optional offset.
-ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?)?(Z|z|[+-]\d{2}:?\d{2})?$"
-HAS_OFFSET = r"(Z|z|[+-]\d{2}:?\d{2})$"
+# ISO 8601 in extended or basic form: date, optional time with fraction, optional offset.
+ISO_INSTANT = (
+    r"^(\d{4})(-?)(\d{2})\2(\d{2})(?:[Tt ](\d{2})(?::?(\d{2})(?::?(\d{2})(?:[.,](\d{1,6})\d*)?)?)?)?"
+    r"(?:([Zz])|([+-]\d{2})(?::?(\d{2}))?)?$"
+)
 
 
 def parsed_responses(responses: DataFrame) -> DataFrame:
@@ -36,11 +38,19 @@ def _field_or(v: Column, path: str, default: str) -> Column:
 
 
 def iso_to_epoch_us(text: Column) -> Column:
-    """ISO 8601 text to epoch µs of the instant; no offset means UTC; else NULL."""
-    valid = text.rlike(ISO_INSTANT)
-    with_zone = F.when(text.rlike(HAS_OFFSET), text).otherwise(F.concat(text, F.lit("Z")))
+    """ISO 8601 text to epoch µs of the instant; else NULL.
+
+    A date alone means 00:00, and a text without offset is in UTC.
+    """
+    def part(group: int, missing: str) -> Column:
+        found = F.regexp_extract(text, ISO_INSTANT, group)
+        return F.when(found == "", missing).otherwise(found)
+
+    day = F.concat_ws("-", part(1, ""), part(3, ""), part(4, ""))
+    time = F.concat(part(5, "00"), F.lit(":"), part(6, "00"), F.lit(":"), part(7, "00"), F.lit("."), part(8, "0"))
+    offset = F.concat(part(10, "+00"), F.lit(":"), part(11, "00"))
     # A zone-qualified text names one instant whatever the session zone.
-    return F.when(valid, F.unix_micros(F.try_to_timestamp(with_zone)))
+    return F.when(text.rlike(ISO_INSTANT), F.unix_micros(F.try_to_timestamp(F.concat(day, F.lit("T"), time, offset))))
 
 
 def article_rows(parsed: DataFrame) -> DataFrame:

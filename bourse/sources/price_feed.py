@@ -16,10 +16,6 @@ RAW_PRICE_COLUMNS = ["date", "ticker", "open", "high", "low", "close", "volume",
 WINDOW_DAYS = 30
 
 
-class EmptyLoadError(RuntimeError):
-    """A load produced no rows; nothing was written."""
-
-
 def _local_day():
     # The date text is local midnight with its offset; the offset is dropped.
     return F.try_to_date(F.substring("date", 1, 10), "yyyy-MM-dd")
@@ -80,19 +76,3 @@ def price_feed_status(feed: DataFrame, listed: DataFrame) -> DataFrame:
     joined = requested.join(kept, ["run_date", "ticker"], "left")
     n_rows = F.coalesce(F.col("n_rows"), F.lit(0).cast("long"))
     return joined.select("run_date", "ticker", n_rows.alias("n_rows"), (n_rows == 0).alias("failed"), "message")
-
-
-def append_raw(batch: DataFrame, path: str) -> int:
-    """Append one run's rows to the raw table at `path`; return the row count.
-
-    An empty batch raises EmptyLoadError before anything is written. The
-    count is observed while writing, so the batch is computed only once for
-    the write.
-    """
-    if batch.isEmpty():
-        raise EmptyLoadError("the load produced no rows; nothing was appended")
-    from pyspark.sql import Observation
-
-    seen = Observation("appended")
-    batch.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(path)
-    return int(seen.get["rows"])

@@ -1,0 +1,45 @@
+"""The append-only raw tables: one folder per table, one part per run.
+
+A run is everything fetched on one UTC date. Loading a run again replaces its
+own part, so a retry never appends its rows twice.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from bourse.functions import epoch_us_to_timestamp
+from bourse.sources.tables import table_path
+
+RUN = "run_date"
+
+
+class EmptyLoadError(RuntimeError):
+    """A run produced no rows; nothing was written."""
+
+
+def append_runs(rows: DataFrame, raw_root: str, name: str) -> DataFrame:
+    """Append loaded rows to raw table `name`, and return the row count of each run in it.
+
+    A run is told from `ingested_at`. Runs without rows write nothing.
+    """
+    path = table_path(raw_root, name)
+    run = epoch_us_to_timestamp("ingested_at").cast("date").alias(RUN)
+    rows.select("*", run).write.partitionBy(RUN).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    return read_runs(rows, raw_root, name).groupBy(RUN).agg(F.count("*").alias("n_rows"))
+
+
+def append_run(rows: DataFrame, raw_root: str, name: str) -> int:
+    """Append the rows of a single run and return their number.
+
+    Raises EmptyLoadError before anything is written if there are none.
+    """
+    if rows.isEmpty():
+        raise EmptyLoadError(f"the run produced no rows for {name}; nothing was appended")
+    day = rows.select(epoch_us_to_timestamp("ingested_at").cast("date").alias(RUN)).first()[0]
+    return append_runs(rows, raw_root, name).where(F.col(RUN) == F.lit(day)).first().n_rows
+
+
+def read_runs(like: DataFrame, raw_root: str, name: str) -> DataFrame:
+    """The raw table with its run dates; `like` gives the other columns."""
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in like.schema)
+    return like.sparkSession.read.schema(f"{columns}, {RUN} date").parquet(table_path(raw_root, name))

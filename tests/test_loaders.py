@@ -3,9 +3,10 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from bourse.schemas import NEWS_RESPONSES, PRICE_FEED
-from bourse.sources import news_feed, price_feed
+from bourse.sources import news_feed, price_feed, raw_tables
 
 FETCHED = datetime(2026, 6, 30, 12, 0, 0)
 # Made-up service key for the test.
@@ -55,8 +56,24 @@ def test_price_feed_window_nan_and_errors(spark, listed, tmp_path):
     assert status["NVDA"].n_rows == 1 and not status["NVDA"].failed
     assert status["AAPL"].failed and status["AAPL"].message == "timeout"
     assert status["ZZZZ"].failed and status["ZZZZ"].n_rows == 0
-    path = str(tmp_path / "raw")
-    assert price_feed.append_raw(price_feed.ingest_price_feed(feed, listed), path) == 1
-    with pytest.raises(price_feed.EmptyLoadError):
-        price_feed.append_raw(price_feed.ingest_price_feed(feed.filter("ticker = 'AAPL'"), listed), path)
-    assert spark.read.parquet(path).count() == 1
+    raw, loaded = str(tmp_path / "raw"), price_feed.ingest_price_feed(feed, listed)
+    with pytest.raises(raw_tables.EmptyLoadError):
+        raw_tables.append_run(loaded.limit(0), raw, "price_bars")
+    assert not (tmp_path / "raw").exists()
+    assert raw_tables.append_run(loaded, raw, "price_bars") == 1
+    assert raw_tables.append_run(loaded, raw, "price_bars") == 1  # a retried run
+    later = loaded.withColumn("ingested_at", F.col("ingested_at") + 86_400_000_000)
+    assert {r.n_rows for r in raw_tables.append_runs(later, raw, "price_bars").collect()} == {1}
+    assert raw_tables.read_runs(loaded, raw, "price_bars").count() == 2
+
+
+def test_iso_instants(spark):
+    ten = 1782381600000000  # 2026-06-25 10:00 UTC
+    texts = {
+        "2026-06-25T10:00:00Z": ten, "2026-06-25T10:00Z": ten, "2026-06-25T10:00:00": ten, "20260625T100000Z": ten,
+        "2026-06-25T19:00:00+09": ten, "2026-06-25T19:00+09:00": ten, "2026-06-25 05:30:00-0430": ten,
+        "2026-06-25T10:00:00.250Z": ten + 250_000, "2026-06-25": ten - 36_000_000_000,
+        "25-06-2026": None, "25/06/2026 10:00": None, "2026-13-25T10:00:00Z": None, "": None, None: None,
+    }
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", news_feed.iso_to_epoch_us(F.col("text")).alias("at")).collect()
+    assert {r.text: r["at"] for r in rows} == texts

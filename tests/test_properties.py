@@ -5,8 +5,10 @@ import bisect
 import pytest
 from pyspark.sql import functions as F
 
+from bourse.operators import analytics
 from bourse.plans import incremental, jobs, refresh
 from bourse.plans.snapshots import Snapshots
+from bourse.schemas import TABLES
 from bourse.sources.tables import read_table
 from bourse.streaming import upkeep
 
@@ -126,6 +128,46 @@ def test_failed_refresh_keeps_published_gold(spark, root, tmp_path):
     assert len(report) == 29
 
 
+def test_bad_data_leaves_the_published_version(spark, tmp_path):
+    root, target = str(tmp_path / "raw"), str(tmp_path / "gold")
+
+    def add(table, rows):
+        spark.createDataFrame(rows, TABLES[table]).write.mode("append").parquet(f"{root}/{table}.parquet")
+
+    day, micros = 1782345600000, 1782381600000000
+    add("ticker_universe", [("GOOD", "Good Company", "XNAS", None)])
+    add("price_bars", [(day, "GOOD", 1.0, 2.0, 0.5, 1.5, 10, micros)])
+    add("raw_articles", [("GOOD", "Paper", "Title", "Text", "http://a", micros, micros)])
+    assert refresh.refresh(spark, root, target).published
+    first = refresh.published_run(spark, target)
+    add("price_bars", [(day, "WRONG", 1.0, 2.0, 0.5, 1.5, 10, micros)])
+    with pytest.raises(refresh.quality.QualityGateError):
+        refresh.refresh(spark, root, target)
+    assert refresh.published_run(spark, target) == first
+    assert refresh.published_table(spark, target, "daily_stock_summary").count() == 1
+    runs = spark.read.parquet(f"{target}/_runs").orderBy("finished_at").collect()
+    assert [r.published for r in runs] == [True, False] and runs[1].failed_checks
+
+
+def test_landing_to_gold_twice(spark, root, tmp_path):
+    first = refresh.landing_to_gold(spark, root, str(tmp_path))
+    again = refresh.landing_to_gold(spark, root, str(tmp_path))
+    assert first.count() > 0 and same_rows(first, again)
+
+
+def test_every_layer_has_a_name(spark, tmp_path):
+    listing = {r.name: r for r in refresh.register_views(spark, data_dir("odd")).collect()}
+    assert len(listing) == 7
+    for name, row in listing.items():
+        assert spark.sql(f"SELECT * FROM {name}").count() == row.n_rows
+    assert {r.name: r.n_rows for r in refresh.register_views(spark, data_dir("odd")).collect()} == {n: r.n_rows for n, r in listing.items()}
+
+
+def test_empty_source_is_counted(spark):
+    rows = spark.createDataFrame([("T", ""), ("T", "a"), ("T", None)], "ticker string, source string")
+    assert analytics.approx_source_reach(rows).first().approx_sources == 2
+
+
 def test_plans_have_no_python_udfs(spark, root):
     for name in ["silver_prices", "daily_stock_summary", "ticker_performance", "news_volume", "quality_report"]:
         plan = getattr(jobs, name)(spark, root)._jdf.queryExecution().executedPlan().toString()
