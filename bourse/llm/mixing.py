@@ -16,6 +16,16 @@ def text_topic(text: Column) -> Column:
         text.rlike("(?i)licen[sc]e|rights reserved"), "legal").when(text.rlike("[0-9]{3}"), "figures").otherwise("prose")
 
 
+def small_table(df: DataFrame, name: str, task_rows: int = 1_000_000) -> DataFrame:
+    """Store `df` and read it with a task per `task_rows` rows.
+
+    Loops over a table that fits one task then need no shuffles, and larger ones
+    are still dealt over as many tasks as they need.
+    """
+    table = stored(df, name)
+    return table.coalesce(1 + table.count() // task_rows)
+
+
 def tempered_targets(cells: DataFrame, margin: str, temperature: float) -> DataFrame:
     """Target share per value of `margin`: its tokens to the power `temperature`, so that small values gain."""
     sums = cells.groupBy(margin).agg(F.sum("tokens").alias("tokens")).withColumn("part", F.pow("tokens", F.lit(temperature)))
@@ -31,7 +41,7 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], rounds: int = 20, tole
     their share; null is a value like any other.
     """
     total = cells.agg(F.sum("tokens")).first()[0] or 1
-    cells = stored(cells.withColumn("share", F.col("tokens") / total), "mixture")
+    cells = small_table(cells.withColumn("share", F.col("tokens") / total), "mixture")
     for _ in range(rounds):
         worst = F.lit(0.0)
         for margin, target in targets.items():
@@ -40,7 +50,7 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], rounds: int = 20, tole
             cells = cells.join(scale, F.col(margin).eqNullSafe(F.col("of")), "left").drop("of").withColumn(
                 "share", F.col("share") * F.coalesce("scale", F.lit(1.0))).withColumnRenamed("scale", f"{margin}_scale")
             worst = F.greatest(worst, F.abs(F.coalesce(f"{margin}_scale", F.lit(1.0)) - 1))
-        cells = stored(cells.withColumn("worst", worst).drop(*[f"{margin}_scale" for margin in targets]), "mixture")
+        cells = small_table(cells.withColumn("worst", worst).drop(*[f"{margin}_scale" for margin in targets]), "mixture")
         done = (cells.agg(F.max("worst")).first()[0] or 0.0) <= tolerance
         cells = cells.drop("worst")
         if done:
@@ -75,8 +85,8 @@ def mix_documents(docs: DataFrame, budget: float = 0.7, temperature: float = 0.7
     """
     docs = docs.withColumn("topic", text_topic(F.col("text")))
     tokens = F.greatest(F.lit(1), F.ceil(F.coalesce(F.length("text"), F.lit(0)) / 4))
-    cells = stored(docs.groupBy(*MARGINS).agg(F.sum(tokens).cast("double").alias("tokens")), "mixture")
-    targets = targets or {m: stored(tempered_targets(cells, m, temperature), "mixture") for m in MARGINS}
+    cells = small_table(docs.groupBy(*MARGINS).agg(F.sum(tokens).cast("double").alias("tokens")), "mixture")
+    targets = targets or {m: small_table(tempered_targets(cells, m, temperature), "mixture") for m in MARGINS}
     rates = stored(sampling_rates(rake(cells, targets), budget).select(*[F.col(m).alias(f"of_{m}") for m in MARGINS], "rate"), "mixture")
     same = reduce(Column.__and__, [F.col(m).eqNullSafe(F.col(f"of_{m}")) for m in MARGINS])
     draw = F.pmod(F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", F.lit("mix"))).otherwise(F.xxhash64("text")), F.lit(1 << 30)) / (1 << 30)
