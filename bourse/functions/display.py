@@ -1,31 +1,26 @@
 """Display formatting of numbers for the dashboard cards.
 
-Two-decimal text must round the exact binary value of a double, ties to
-even. Spark's `format_string` and decimal casts round the shortest decimal
-form instead (2.675 -> 2.68, while its binary value is below 2.675), so
-these helpers run Python's correctly rounded formatting in vectorized
-pandas UDFs. They are applied to one row per ticker only.
+Two-decimal text rounds the exact binary value of a double, ties to even:
+2.675, whose binary value is a little lower, becomes '2.67'. A pattern given
+to `format_number` does so, while `format_string` and decimal casts round the
+shortest decimal form.
 """
 
-import pandas as pd
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 
-def _fmt(series: pd.Series, spec: str) -> pd.Series:
-    return series.map(lambda v: None if pd.isna(v) else format(float(v), spec))
+def two_decimals(c):
+    """'107.00', '-0.50'; NULL and NaN give NULL."""
+    return _formatted(c, "0.00")
 
 
-@F.pandas_udf(StringType())
-def two_decimals(values: pd.Series) -> pd.Series:
-    """'107.00', '-0.50'; NULL stays NULL."""
-    return _fmt(values, ".2f")
+def signed_two_decimals(c):
+    """'+3.00', '-0.50'; NULL and NaN give NULL."""
+    return _formatted(c, "+0.00;-0.00")
 
 
-@F.pandas_udf(StringType())
-def signed_two_decimals(values: pd.Series) -> pd.Series:
-    """'+3.00', '-0.50'; NULL stays NULL."""
-    return _fmt(values, "+.2f")
+def _formatted(c, pattern):
+    return F.call_function("format_number", F.nanvl(c, F.lit(None).cast("double")), F.lit(pattern))
 
 
 def money(c):

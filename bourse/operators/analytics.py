@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bourse.functions import epoch_ms_to_date, epoch_us_to_timestamp
+from bourse.operators.cleaning import PRICE_KEY, PRICE_VERSION, bar_is_usable, latest_versions
 
 # Sketch size for approximate distinct counts: 2^14 slots, about 0.8%
 # relative standard error; small sets are counted exactly (list mode).
@@ -135,18 +136,18 @@ def price_revisions(staged: DataFrame) -> DataFrame:
     )
 
 
-def ticker_coverage(raw_prices: DataFrame, silver_prices: DataFrame) -> DataFrame:
-    """Per raw ticker: clean bar count and span, and the latest load time."""
-    loaded = raw_prices.groupBy("ticker").agg(F.max("ingested_at").alias("_last_us"))
-    clean = silver_prices.groupBy("ticker").agg(
-        F.count(F.lit(1)).alias("n_bars"), F.min("date").alias("first_date"), F.max("date").alias("last_date")
-    )
-    return loaded.join(clean, "ticker", "left").select(
-        "ticker",
-        F.coalesce(F.col("n_bars"), F.lit(0).cast("long")).alias("n_bars"),
-        "first_date",
-        "last_date",
-        epoch_us_to_timestamp("_last_us").alias("last_loaded_at"),
+def ticker_coverage(staged: DataFrame) -> DataFrame:
+    """Per staged ticker: clean bar count and span, and the latest load time.
+
+    The latest version of each bar also carries its newest load time, so one
+    pass over these versions gives all columns.
+    """
+    clean_date = F.when(bar_is_usable(), F.col("date"))
+    return latest_versions(staged, PRICE_KEY, PRICE_VERSION).groupBy("ticker").agg(
+        F.count_if(bar_is_usable()).alias("n_bars"),
+        F.min(clean_date).alias("first_date"),
+        F.max(clean_date).alias("last_date"),
+        F.max("ingested_at").alias("last_loaded_at"),
     )
 
 

@@ -7,11 +7,11 @@ brought back. Picking uses `max(struct(...))`, an aggregate with a partial
 task before the shuffle. Ties on load time are broken on the remaining
 columns, NULL lowest, so the choice never depends on input order.
 
-The quarantine views (`dropped_bars`, `dropped_articles`) rank the same
-versions with a window and report every staged row silver leaves out.
+The quarantine views (`dropped_bars`, `dropped_articles`) compare every staged
+row with the chosen version of its key and report the rows silver leaves out.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bourse.functions import is_blank, round_half_away, strip_spaces
@@ -87,37 +87,42 @@ def clean_news(staged: DataFrame) -> DataFrame:
     return trim_articles(latest.filter(headline_is_usable())).select(*SILVER_NEWS_COLUMNS)
 
 
-def _version_rank(keys, version_cols):
-    order = [F.col(c).desc_nulls_last() for c in version_cols]
-    return F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+def left_out(staged: DataFrame, keys: list[str], version_cols: list[str], unusable: Column) -> DataFrame:
+    """Every staged row that silver leaves out, with the `reason`.
+
+    `unusable` gives the reason for which a chosen version is dropped, else
+    NULL. Identical rows are counted first and compared as one with the chosen
+    version, so no key's versions are ever ranked together in a task.
+    """
+    rows = staged.groupBy(*keys, *version_cols).agg(F.count(F.lit(1)).alias("_copies"))
+    version = F.struct(*version_cols)
+    chosen = rows.groupBy(*[F.col(k).alias(f"_of_{k}") for k in keys]).agg(F.max(version).alias("_chosen"))
+    same_key = [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys]
+    is_chosen = (version == F.col("_chosen")).cast("long")
+    reasons = F.array(
+        F.struct(F.lit("superseded").alias("reason"), (F.col("_copies") - is_chosen).alias("_times")),
+        F.struct(unusable.alias("reason"), is_chosen.alias("_times")),
+    )
+    judged = rows.join(chosen, same_key).select(*keys, *version_cols, F.inline(reasons))
+    return repeat_rows(judged.filter((F.col("_times") > 0) & F.col("reason").isNotNull()), "_times")
+
+
+def repeat_rows(df: DataFrame, times: str, block: int = 10_000) -> DataFrame:
+    """Each row as often as its column `times` says; two steps keep the generated arrays short."""
+    last = F.col(times) - 1
+    blocks = df.withColumn("_from", F.explode(F.sequence(F.lit(0).cast("long"), last, F.lit(block).cast("long"))))
+    one_each = F.sequence(F.col("_from"), F.least(last, F.col("_from") + (block - 1)))
+    return blocks.withColumn("_copy", F.explode(one_each)).drop("_from", "_copy", times)
 
 
 def dropped_bars(staged: DataFrame) -> DataFrame:
     """Every staged bar silver leaves out: superseded, no_volume or no_close."""
-    ranked = staged.withColumn("_rank", _version_rank(PRICE_KEY, PRICE_VERSION))
     volume_bad = F.col("volume").isNull() | (F.col("volume") <= 0)
-    reason = (
-        F.when(F.col("_rank") > 1, F.lit("superseded"))
-        .when(volume_bad, F.lit("no_volume"))
-        .when(F.col("close").isNull(), F.lit("no_close"))
-    )
-    return (
-        ranked.withColumn("reason", reason)
-        .filter(F.col("reason").isNotNull())
-        .select("ticker", "date", "ingested_at", "reason")
-    )
+    unusable = F.when(volume_bad, F.lit("no_volume")).when(F.col("close").isNull(), F.lit("no_close"))
+    return left_out(staged, PRICE_KEY, PRICE_VERSION, unusable).select("ticker", "date", "ingested_at", "reason")
 
 
 def dropped_articles(staged: DataFrame) -> DataFrame:
     """Every staged article silver leaves out: superseded, no_title or removed."""
-    ranked = staged.withColumn("_rank", _version_rank(NEWS_KEY, NEWS_VERSION))
-    reason = (
-        F.when(F.col("_rank") > 1, F.lit("superseded"))
-        .when(is_blank("title"), F.lit("no_title"))
-        .when(F.col("title") == F.lit(REMOVED_TITLE), F.lit("removed"))
-    )
-    return (
-        ranked.withColumn("reason", reason)
-        .filter(F.col("reason").isNotNull())
-        .select("ticker", "url", "title", "ingested_at", "reason")
-    )
+    unusable = F.when(is_blank("title"), F.lit("no_title")).when(F.col("title") == F.lit(REMOVED_TITLE), F.lit("removed"))
+    return left_out(staged, NEWS_KEY, NEWS_VERSION, unusable).select("ticker", "url", "title", "ingested_at", "reason")

@@ -8,19 +8,17 @@ description and the word 'stock' occurs as a whole word, both ignoring case.
 "Whole" means the neighbouring characters are not letters or digits.
 
 Matching every article against every alias would cost articles x aliases.
-Instead each alias is keyed by its longest word; articles are split into
-their distinct words and equi-joined to the alias keys (the alias table has
-a fixed, checked size and is broadcast), and only those candidates are
-verified with the exact phrase test. An alias occurring as a whole phrase
-always contributes all of its words as whole words of the text, so no match
-is lost.
+Instead each alias is keyed by its sequence of words. Articles are split into
+the word sequences of the lengths that aliases have and equi-joined to these
+keys, and only those candidates are verified with the exact phrase test. An
+alias occurring as a whole phrase always has its words in a row in the text,
+so no match is lost, and a word that many companies share attracts nothing.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bourse.functions import timestamp_to_epoch_us
-from bourse.sources.tables import sized_broadcast
 
 ALIAS_SEPARATOR = " OR "
 KEYWORD = "stock"
@@ -55,13 +53,31 @@ def _mentions(text: Column, pattern: Column) -> Column:
     return F.coalesce(F.regexp_like(text, pattern), F.lit(False))
 
 
+def text_words(text: Column) -> Column:
+    """The lower-case runs of letters and digits in `text`, in order."""
+    return F.filter(F.split(F.lower(text), NOT_WORD), lambda w: w != "")
+
+
 def alias_keys(universe: DataFrame) -> DataFrame:
-    """One row per (ticker, alias) with the alias's longest lower-case word."""
+    """One row per (ticker, alias) with the alias's words, space-joined, and their number."""
     aliases = search_terms(universe).select("ticker", F.explode("aliases").alias("alias"))
-    words = F.filter(F.split(F.lower("alias"), NOT_WORD), lambda w: w != "")
-    by_length = F.sort_array(F.transform(words, lambda w: F.struct(F.length(w).alias("n"), w.alias("w"))), asc=False)
-    keyed = aliases.withColumn("word", by_length[0]["w"])
-    return keyed.filter(F.col("word").isNotNull()).select("ticker", "alias", "word", whole_phrase_pattern(F.col("alias")).alias("pattern"))
+    words = text_words(F.col("alias"))
+    return aliases.select(
+        "ticker",
+        F.size(words).alias("n_words"),
+        F.array_join(words, " ").alias("phrase"),
+        whole_phrase_pattern(F.col("alias")).alias("pattern"),
+    ).filter(F.col("n_words") > 0)
+
+
+def word_sequences(words: Column, lengths: list[int]) -> Column:
+    """Every run of n neighbouring words, space-joined, for each n in `lengths`."""
+
+    def of_length(n):
+        starts = F.when(F.size(words) >= n, F.sequence(F.lit(1), F.size(words) - (n - 1)))
+        return F.coalesce(F.transform(starts, lambda i: F.array_join(F.slice(words, i, n), " ")), F.array().cast("array<string>"))
+
+    return F.concat(F.array().cast("array<string>"), *[of_length(n) for n in lengths])
 
 
 def tag_articles(corpus: DataFrame, universe: DataFrame) -> DataFrame:
@@ -71,20 +87,14 @@ def tag_articles(corpus: DataFrame, universe: DataFrame) -> DataFrame:
     candidates = corpus.filter(
         is_english(F.col("lang")) & (_mentions(title, keyword) | _mentions(description, keyword))
     )
-    text_words = F.array_distinct(
-        F.filter(F.split(F.lower(F.concat_ws(" ", title, description)), NOT_WORD), lambda w: w != "")
-    )
-    doc_words = candidates.select("doc_id", F.explode(text_words).alias("word"))
-    keys = sized_broadcast(alias_keys(universe))
-    # Spark keeps the last compiled pattern of a row-dependent regex, so
-    # candidates are sorted by pattern within each task to compile each once.
-    verified = (
-        doc_words.join(keys, "word")
-        .join(candidates, "doc_id")
-        .sortWithinPartitions("pattern")
-        .filter(_mentions(title, F.col("pattern")) | _mentions(description, F.col("pattern")))
-    )
-    return verified.dropDuplicates(["doc_id", "ticker"]).drop("word", "alias", "pattern")
+    keys = alias_keys(universe)
+    # One small number per distinct length of a company name.
+    lengths = sorted(row.n_words for row in keys.select("n_words").distinct().collect())
+    split = candidates.withColumn("_title", text_words(title)).withColumn("_description", text_words(description))
+    phrases = F.array_union(word_sequences(F.col("_title"), lengths), word_sequences(F.col("_description"), lengths))
+    found = split.withColumn("phrase", F.explode(phrases)).drop("_title", "_description").join(keys, "phrase")
+    verified = found.filter(_mentions(title, F.col("pattern")) | _mentions(description, F.col("pattern")))
+    return verified.dropDuplicates(["doc_id", "ticker"]).drop("phrase", "n_words", "pattern")
 
 
 def match_articles(corpus: DataFrame, universe: DataFrame) -> DataFrame:

@@ -86,6 +86,11 @@ def close_changes(silver_prices: DataFrame) -> DataFrame:
     )
 
 
+def newest_bars(bars: DataFrame, n: int = 2) -> DataFrame:
+    """Each ticker's n newest bars."""
+    return bars.withColumn("_rank", F.row_number().over(_by_date_desc())).filter(F.col("_rank") <= n).drop("_rank")
+
+
 def latest_snapshot(summary: DataFrame) -> DataFrame:
     """Each ticker's newest bar with its close-to-close change.
 
@@ -114,7 +119,7 @@ def latest_snapshot(summary: DataFrame) -> DataFrame:
 def snapshot_display(snapshot: DataFrame) -> DataFrame:
     """Card texts: '$107.00', '$+3.00 (+2.88%)', '1,234,567', '$-0.50'."""
     change_text = F.concat(
-        F.lit("$"), signed_two_decimals("change"), F.lit(" ("), signed_two_decimals("change_pct"), F.lit("%)")
+        F.lit("$"), signed_two_decimals(F.col("change")), F.lit(" ("), signed_two_decimals(F.col("change_pct")), F.lit("%)")
     )
     return snapshot.select(
         "ticker",

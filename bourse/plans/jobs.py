@@ -157,9 +157,11 @@ def news_volume_history(spark: SparkSession, root: str, ticker: str | None = Non
 
 
 def latest_snapshot(spark: SparkSession, root: str, ticker: str | None = None) -> DataFrame:
-    """Headline metrics of each ticker's newest bar."""
-    summary = serving.for_ticker(daily_stock_summary(spark, root), ticker, _universe(spark, root))
-    return serving.latest_snapshot(summary)
+    """Headline metrics of each ticker's newest bar; news is counted for the newest bars alone."""
+    bars = serving.newest_bars(serving.for_ticker(silver_prices(spark, root), ticker, _universe(spark, root)))
+    days = bars.select("ticker", F.col("date").alias("published_date"))
+    news = silver_news(spark, root).join(days, ["ticker", "published_date"], "left_semi")
+    return serving.latest_snapshot(gold.daily_stock_summary(bars, news))
 
 
 def snapshot_display(spark: SparkSession, root: str, ticker: str | None = None) -> DataFrame:
@@ -255,7 +257,7 @@ def price_revisions(spark: SparkSession, root: str) -> DataFrame:
 
 def ticker_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per raw ticker: clean history span and latest load."""
-    return analytics.ticker_coverage(read_table(spark, root, "price_bars"), silver_prices(spark, root))
+    return analytics.ticker_coverage(stage_prices(spark, root))
 
 
 def missing_trading_days(spark: SparkSession, root: str) -> DataFrame:

@@ -25,15 +25,15 @@ def _fetch_day():
     return F.col("fetched_at").cast("date")
 
 
-def kept_feed_rows(feed: DataFrame, listed: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
-    """Feed rows the load keeps: no error, a date, a listed ticker, inside the window."""
+def _holds_bar(window_days: int = WINDOW_DAYS):
     day = _local_day()
     in_window = (day <= _fetch_day()) & (day >= F.date_sub(_fetch_day(), window_days - 1))
-    return (
-        feed.filter(F.col("error").isNull() & F.col("date").isNotNull())
-        .join(listed.select("ticker"), "ticker", "left_semi")
-        .filter(in_window)
-    )
+    return F.col("error").isNull() & F.col("date").isNotNull() & in_window
+
+
+def kept_feed_rows(feed: DataFrame, listed: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
+    """Feed rows the load keeps: no error, a date, a listed ticker, inside the window."""
+    return feed.filter(_holds_bar(window_days)).join(listed.select("ticker"), "ticker", "left_semi")
 
 
 def conform_prices(kept: DataFrame) -> DataFrame:
@@ -66,13 +66,12 @@ def price_feed_status(feed: DataFrame, listed: DataFrame) -> DataFrame:
     ties.
     """
     run = _fetch_day().alias("run_date")
-    requested = feed.groupBy(run, "ticker").agg(
+    flags = listed.select("ticker").distinct().withColumn("listed", F.lit(True))
+    requested = feed.join(flags, "ticker", "left").groupBy(run, "ticker").agg(
+        F.count_if(_holds_bar() & F.col("listed").isNotNull()).alias("n_rows"),
         F.min_by(
             F.col("error"),
             F.when(F.col("error").isNotNull(), F.struct((-timestamp_to_epoch_us("fetched_at")).alias("t"), F.col("error").alias("e"))),
-        ).alias("message")
+        ).alias("message"),
     )
-    kept = kept_feed_rows(feed, listed).groupBy(run, "ticker").agg(F.count(F.lit(1)).alias("n_rows"))
-    joined = requested.join(kept, ["run_date", "ticker"], "left")
-    n_rows = F.coalesce(F.col("n_rows"), F.lit(0).cast("long"))
-    return joined.select("run_date", "ticker", n_rows.alias("n_rows"), (n_rows == 0).alias("failed"), "message")
+    return requested.select("run_date", "ticker", "n_rows", (F.col("n_rows") == 0).alias("failed"), "message")

@@ -5,7 +5,6 @@ A root is a folder holding one Parquet dataset per table, named
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from bourse.schemas import TABLES
 
@@ -19,17 +18,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(root, name))
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
-    """Broadcast `df` only after checking it holds at most `max_rows` rows.
-
-    The check reads at most `max_rows + 1` rows. A larger side is returned
-    as it is, so the join falls back to a shuffle join chosen by Spark.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def listed_tickers(spark: SparkSession, root: str) -> DataFrame:
-    """The ticker column of the universe, ready for a broadcast semi join."""
-    return sized_broadcast(read_table(spark, root, "ticker_universe").select("ticker"))
+    """The ticker column of the universe."""
+    return read_table(spark, root, "ticker_universe").select("ticker")
