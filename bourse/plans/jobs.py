@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bourse.functions import epoch_micros
-from bourse.operators import analytics, cleaning, corpus, gold, quality, serving, staging
+from bourse.operators import analytics, cleaning, corpus, gold, quality, serving, staging, trends
 from bourse.sources import news_feed as news_loader
 from bourse.sources import price_feed as price_loader
 from bourse.sources.raw_tables import RUN, append_runs, read_runs
@@ -265,6 +265,27 @@ def missing_trading_days(spark: SparkSession, root: str) -> DataFrame:
     return analytics.missing_trading_days(silver_prices(spark, root))
 
 
+def long_range_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly, monthly and yearly bars with return and news volume."""
+    return trends.long_range_trends(silver_prices(spark, root), silver_news(spark, root))
+
+
+def news_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    """Daily tone of each ticker's headlines."""
+    return trends.news_sentiment(silver_news(spark, root))
+
+
+def news_burst_returns(spark: SparkSession, root: str) -> DataFrame:
+    """How prices move in the bars around a burst of news."""
+    return trends.news_burst_returns(daily_stock_summary(spark, root))
+
+
+def load_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Load days whose size or missing values are out of line with the days before."""
+    profiles = [trends.load_profile(read_table(spark, root, name), name) for name in ["price_bars", "raw_articles"]]
+    return trends.load_anomalies(profiles[0].union(profiles[1]))
+
+
 def raw_load_batches(spark: SparkSession, root: str) -> DataFrame:
     """Audit of the appended price loads."""
     return analytics.raw_load_batches(read_table(spark, root, "price_bars"))
