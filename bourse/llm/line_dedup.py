@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bourse.llm.storage import corpus_table, stored
+from bourse.llm.storage import carried, corpus_table, stored, unpacked
 from bourse.llm.text import has_word, lines
 
 
@@ -28,22 +28,24 @@ def drop_boilerplate(pages: DataFrame, site: str = "source", most_pages: float =
 
     The page with the smallest doc_id keeps each line, so no text vanishes from
     the corpus, not even that of a page which the site repeats in many copies.
-    Pages without a site count as one site; a null text stays null.
+    Pages without a site count as one site; a null text stays null. An
+    `n_dropped_lines` that `pages` already has is replaced, all other columns
+    pass through.
     """
     boilerplate = boilerplate_lines(pages, site, most_pages, least_pages)
-    joined = pages.join(boilerplate, F.col(site).eqNullSafe(boilerplate["site"]), "left").drop(boilerplate["site"])
+    joined = carried(pages, page="doc_id", text="text", of=site).join(boilerplate, F.col("of").eqNullSafe(F.col("site")), "left")
 
     def stays(line):
         code = F.xxhash64(line)
-        return ~F.exists("boilerplate", lambda b: (b["line"] == code) & ~b["first"].eqNullSafe(F.col("doc_id"))) | ~has_word(line)
+        return ~F.exists("boilerplate", lambda b: (b["line"] == code) & ~b["first"].eqNullSafe(F.col("page"))) | ~has_word(line)
 
     kept = F.when(F.col("text").isNotNull() & F.col("boilerplate").isNotNull(), F.filter(F.split("text", "\n"), stays))
-    return joined.withColumn("kept_lines", kept).withColumn(
-        "n_dropped_lines", F.coalesce(F.size(F.split("text", "\n")) - F.size("kept_lines"), F.lit(0))).withColumn(
-        "text", F.coalesce(F.array_join("kept_lines", "\n"), "text")).drop("kept_lines", "boilerplate")
+    dropped = F.coalesce(F.size(F.split("text", "\n")) - F.size("kept_lines"), F.lit(0))
+    return unpacked(joined.withColumn("kept_lines", kept).withColumn("n_dropped_lines", dropped).withColumn(
+        "text", F.coalesce(F.array_join("kept_lines", "\n"), "text")), "text", "n_dropped_lines")
 
 
 def documents_without_boilerplate(spark: SparkSession, root: str) -> DataFrame:
     """Every document with the boilerplate lines of its source removed."""
-    pages = drop_boilerplate(corpus_table(spark, root, "documents"))
+    pages = drop_boilerplate(corpus_table(spark, root, "documents").select("doc_id", "source", "text"))
     return pages.select("doc_id", "n_dropped_lines", "text")

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bourse.llm.storage import corpus_table, stored
+from bourse.llm.storage import carried, corpus_table, stored, unpacked
 
 MARGINS = ("source", "lang", "topic")
 
@@ -75,22 +75,36 @@ def sampling_rates(cells: DataFrame, budget: float) -> DataFrame:
     return cells.withColumn("rate", F.least(F.lit(1.0), wanted * high))
 
 
+def draw_rows(rows: DataFrame, budget: float, temperature: float, targets: dict[str, DataFrame] | None) -> DataFrame:
+    """Sample `rows` (doc_id, text and MARGINS) and add each one's `rate`."""
+    tokens = F.greatest(F.lit(1), F.ceil(F.coalesce(F.length("text"), F.lit(0)) / 4))
+    cells = small_table(rows.groupBy(*MARGINS).agg(F.sum(tokens).cast("double").alias("tokens")), "mixture")
+    targets = targets or {m: small_table(tempered_targets(cells, m, temperature), "mixture") for m in MARGINS}
+    rates = stored(sampling_rates(rake(cells, targets), budget).select(*[F.col(m).alias(f"of_{m}") for m in MARGINS], "rate"), "mixture")
+    same = reduce(Column.__and__, [F.col(m).eqNullSafe(F.col(f"of_{m}")) for m in MARGINS])
+    draw = F.pmod(F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", F.lit("mix"))).otherwise(F.xxhash64("text")), F.lit(1 << 30)) / (1 << 30)
+    return rows.join(rates, same).where(draw < F.col("rate")).drop(*[f"of_{m}" for m in MARGINS])
+
+
+def with_margins(docs: DataFrame) -> DataFrame:
+    return carried(docs, doc_id="doc_id", text="text", source="source", lang="lang", topic=text_topic(F.col("text")))
+
+
 def mix_documents(docs: DataFrame, budget: float = 0.7, temperature: float = 0.7, targets: dict[str, DataFrame] | None = None) -> DataFrame:
-    """The sampled rows of `docs` with `topic` and `rate` added.
+    """The sampled rows of `docs` (doc_id, text, source, lang) with `topic` and `rate` added.
 
     Tokens are estimated as a quarter of the characters, at least one. Without
     `targets`, each margin's shares are tempered, which cuts a dominant source.
     A document is drawn by a hash of its id, so repeated runs and repeated rows
-    agree; rows without an id are drawn by their text.
+    agree; rows without an id are drawn by their text. A `topic` or `rate` that
+    `docs` already has is replaced, all other columns pass through.
     """
-    docs = docs.withColumn("topic", text_topic(F.col("text")))
-    tokens = F.greatest(F.lit(1), F.ceil(F.coalesce(F.length("text"), F.lit(0)) / 4))
-    cells = small_table(docs.groupBy(*MARGINS).agg(F.sum(tokens).cast("double").alias("tokens")), "mixture")
-    targets = targets or {m: small_table(tempered_targets(cells, m, temperature), "mixture") for m in MARGINS}
-    rates = stored(sampling_rates(rake(cells, targets), budget).select(*[F.col(m).alias(f"of_{m}") for m in MARGINS], "rate"), "mixture")
-    same = reduce(Column.__and__, [F.col(m).eqNullSafe(F.col(f"of_{m}")) for m in MARGINS])
-    draw = F.pmod(F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", F.lit("mix"))).otherwise(F.xxhash64("text")), F.lit(1 << 30)) / (1 << 30)
-    return docs.join(rates, same).where(draw < F.col("rate")).drop(*[f"of_{m}" for m in MARGINS])
+    return unpacked(draw_rows(with_margins(docs), budget, temperature, targets), "topic", "rate")
+
+
+def sampled_documents(docs: DataFrame, budget: float = 0.7, temperature: float = 0.7) -> DataFrame:
+    """The rows that `mix_documents` draws, with their own columns only."""
+    return draw_rows(with_margins(docs), budget, temperature, None).select("row.*")
 
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -9,7 +9,7 @@ with a high shrunk rate are rejected with it.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bourse.llm.storage import corpus_table, stored
+from bourse.llm.storage import carried, corpus_table, stored, unpacked
 from bourse.llm.text import has_word, let, lines, repeated_window_words, words
 
 BASE_RULES = ("too_short", "repetitive")
@@ -45,7 +45,7 @@ def failed_rules(n: Column) -> Column:
 
 
 def host_verdicts(failures: DataFrame, most_failures: float = 0.5) -> DataFrame:
-    """Per `host`: whether the shrunk failure rate of any rule exceeds `most_failures`.
+    """Per `site` (a host): whether the shrunk failure rate of any rule exceeds `most_failures`.
 
     `failures` has one row per document with `host` and the struct `failed`. The
     beta prior is matched to the mean and variance of the hosts' own rates; only
@@ -60,29 +60,38 @@ def host_verdicts(failures: DataFrame, most_failures: float = 0.5) -> DataFrame:
         mean, spread = moments[f"{rule}_mean"] or 0.0, moments[f"{rule}_spread"] or 0.0
         strength = min(max(mean * (1 - mean) / spread - 1, 2.0), 1000.0) if spread > 0 else 1000.0
         rejected |= (F.col(rule) + strength * mean) / (F.col("pages") + strength) > most_failures
-    return stored(counts.select("host", rejected.alias("rejected")), "hosts")
+    return stored(counts.select(F.col("host").alias("site"), rejected.alias("rejected")), "hosts")
+
+
+def judge_statistics(rows: DataFrame) -> DataFrame:
+    """Add `failed` and `kept` to rows with a `host` and the struct `stats`."""
+    judged = rows.withColumn("failed", failed_rules(F.col("stats")))
+    verdicts = host_verdicts(judged.select("host", "failed"))
+    clean = ~F.greatest(*[F.col(f"failed.{rule}") for rule in RULES])
+    return judged.join(verdicts, F.col("host").eqNullSafe(F.col("site")), "left").withColumn("kept", clean & ~F.col("rejected")).drop("site", "rejected")
 
 
 def judge_documents(docs: DataFrame, host: str = "source") -> DataFrame:
-    """Add `stats`, `failed` and `kept` to documents that have a `text` or already `stats`.
+    """Add `stats`, `failed` and `kept` to `docs` (text and `host`).
 
     A document is kept if it fails no rule and its host isn't rejected. Documents
-    without a host count as one host. Reads `docs` twice: once for the hosts'
-    rates, once for the result.
+    without a host count as one host; null and empty texts are too short. Columns
+    of `docs` with a result's name are replaced, all others pass through. Reads
+    `docs` twice: once for the hosts' rates, once for the result.
     """
-    if "stats" not in docs.columns:
-        docs = docs.withColumn("stats", text_statistics(F.col("text")))
-    judged = docs.withColumn("failed", failed_rules(F.col("stats")))
-    verdicts = host_verdicts(judged.select(F.col(host).alias("host"), "failed"))
-    clean = ~F.greatest(*[F.col(f"failed.{rule}") for rule in RULES])
-    return judged.join(verdicts, F.col(host).eqNullSafe(verdicts["host"]), "left").withColumn(
-        "kept", clean & ~F.col("rejected")).drop(verdicts["host"]).drop("rejected")
+    rows = carried(docs, host=host, stats=text_statistics(F.col("text")))
+    return unpacked(judge_statistics(rows), "stats", "failed", "kept")
+
+
+def passing_documents(docs: DataFrame, host: str = "source") -> DataFrame:
+    """The rows of `docs` that `judge_documents` keeps, with their own columns only."""
+    return judge_statistics(carried(docs, host=host, stats=text_statistics(F.col("text")))).where("kept").select("row.*")
 
 
 def document_quality_rules(spark: SparkSession, root: str) -> DataFrame:
     """Every document's statistics and whether the rules keep it."""
-    stats = corpus_table(spark, root, "documents").select("doc_id", "source", text_statistics(F.col("text")).alias("stats"))
-    judged = judge_documents(stored(stats, "statistics"))
-    return judged.select(
+    stats = corpus_table(spark, root, "documents").select(
+        "doc_id", F.col("source").alias("host"), text_statistics(F.col("text")).alias("stats"))
+    return judge_statistics(stored(stats, "statistics")).select(
         "doc_id", "stats.n_words", "stats.word_chars", "stats.n_symbols", "stats.lines.n_dup_lines", "stats.n_repeat_words",
         (F.col("failed.too_short") | F.col("failed.repetitive")).alias("base_failed"), "kept")

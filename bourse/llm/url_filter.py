@@ -8,7 +8,7 @@ if the smoothed share of blocked urls among its labelled ones is high.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bourse.llm.storage import corpus_table, stored
+from bourse.llm.storage import carried, corpus_table, stored, unpacked
 
 #: Host with path prefix, and the verdict for it and all subdomains.
 RULES = {
@@ -46,12 +46,14 @@ def judge_urls(urls: DataFrame, rules: dict[str, str] | None = None, least_share
     the host's urls. Templates that differ only in the first literal segment are
     merged if their shares of blocked urls differ by at most `agree`. Shares are
     smoothed with `strength` urls at the overall share; from `most_blocked` on
-    the template is blocked; one without any labelled url never is. An empty url belongs to the empty host's template.
+    the template is blocked; one without any labelled url never is. An empty url
+    belongs to the empty host's template. Columns of `urls` with a result's name
+    are replaced, all others pass through.
     """
     rules = RULES if rules is None else rules
     verdicts = F.create_map(*[F.lit(x) for pair in rules.items() for x in pair]) if rules else F.create_map().cast("map<string,string>")
     host, path = host_and_path(F.col("url"))
-    rows = urls.withColumns({"host": host, "path": path}).withColumn("rule", longest_rule(F.col("host"), F.col("path"), rules))
+    rows = carried(urls, host=host, path=path).withColumn("rule", longest_rule(F.col("host"), F.col("path"), rules))
     rows = rows.withColumn("label", verdicts[F.col("rule")])
     segments = F.array_remove(F.split("path", "/"), "")
 
@@ -85,8 +87,8 @@ def judge_urls(urls: DataFrame, rules: dict[str, str] | None = None, least_share
         stored(merged, "urls"), (F.col("site") == F.col("of")) & (F.col("family") == F.col("kin"))).select(
         "site", "branch", (F.when(F.col("alike"), impure(F.col("all_blocked"), F.col("all_labelled"))).otherwise(
             impure(F.col("blocked"), F.col("labelled")))).alias("bad"))
-    return rows.join(stored(judged, "urls"), (F.col("host") == F.col("site")) & (F.col("template") == F.col("branch")), "left").withColumn(
-        "verdict", F.coalesce("label", F.when(F.col("bad"), "block").otherwise("allow"))).drop("site", "branch", "bad", "label")
+    return unpacked(rows.join(stored(judged, "urls"), (F.col("host") == F.col("site")) & (F.col("template") == F.col("branch")), "left").withColumn(
+        "verdict", F.coalesce("label", F.when(F.col("bad"), "block").otherwise("allow"))), "host", "path", "rule", "template", "verdict")
 
 
 def page_verdicts(spark: SparkSession, root: str) -> DataFrame:

@@ -9,33 +9,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bourse.llm.line_dedup import drop_boilerplate
-from bourse.llm.mixing import mix_documents
+from bourse.llm.mixing import sampled_documents
 from bourse.llm.packing import pack_documents
-from bourse.llm.quality_rules import judge_documents
+from bourse.llm.quality_rules import passing_documents
 from bourse.llm.simhash import near_duplicate_groups
-from bourse.llm.storage import corpus_table, stored
+from bourse.llm.storage import carried, corpus_table, stored
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules and come from a host that does."""
-    return judge_documents(docs).where("kept").select(*docs.columns)
+    return passing_documents(docs)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without their site's boilerplate lines, with `n_chars` as it is now."""
-    return drop_boilerplate(docs).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    cleaned = drop_boilerplate(carried(docs, doc_id="doc_id", source="source", text="text"))
+    return cleaned.select(F.col("row").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("long")).alias("row")).select("row.*")
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group; rows without an id stay."""
+    """The document with the smallest id of each near-duplicate group.
+
+    Rows without an id stay; rows that share an id are one document and stay or go together.
+    """
     groups = near_duplicate_groups(docs.where("doc_id is not null"))
-    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(stored(copies, "copies"), "doc_id", "left_anti").select(*docs.columns)
+    copies = stored(groups.where("doc_id != component_id").select("doc_id").distinct(), "copies")
+    return docs.join(copies, docs["doc_id"] == copies["doc_id"], "left_anti")
 
 
 def mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents sampled towards tempered shares of source, language and topic."""
-    return mix_documents(docs).select(*docs.columns)
+    return sampled_documents(docs)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
