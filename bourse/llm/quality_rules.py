@@ -64,11 +64,16 @@ def host_verdicts(failures: DataFrame, most_failures: float = 0.5) -> DataFrame:
 
 
 def judge_statistics(rows: DataFrame) -> DataFrame:
-    """Add `failed` and `kept` to rows with a `host` and the struct `stats`."""
+    """Add `failed` and `kept` to rows with a `host` and the struct `stats`.
+
+    `kept` is one expression over both sides of the join. Were it a conjunction,
+    a filter on it would move below the join and compute the statistics of a
+    text once for each of their uses.
+    """
     judged = rows.withColumn("failed", failed_rules(F.col("stats")))
     verdicts = host_verdicts(judged.select("host", "failed"))
-    clean = ~F.greatest(*[F.col(f"failed.{rule}") for rule in RULES])
-    return judged.join(verdicts, F.col("host").eqNullSafe(F.col("site")), "left").withColumn("kept", clean & ~F.col("rejected")).drop("site", "rejected")
+    reasons = [F.col("rejected"), *[F.col(f"failed.{rule}") for rule in RULES]]
+    return judged.join(verdicts, F.col("host").eqNullSafe(F.col("site")), "left").withColumn("kept", ~F.greatest(*reasons)).drop("site", "rejected")
 
 
 def judge_documents(docs: DataFrame, host: str = "source") -> DataFrame:
