@@ -67,8 +67,8 @@ def judge_statistics(rows: DataFrame) -> DataFrame:
     """Add `failed` and `kept` to rows with a `host` and the struct `stats`.
 
     `kept` is one expression over both sides of the join. Were it a conjunction,
-    a filter on it would move below the join and compute the statistics of a
-    text once for each of their uses.
+    a filter on it would move below the join and repeat the expression of the
+    text statistics for each of their uses.
     """
     judged = rows.withColumn("failed", failed_rules(F.col("stats")))
     verdicts = host_verdicts(judged.select("host", "failed"))
