@@ -2,7 +2,9 @@
 
 Path segments that vary become wildcards. Templates of a host that differ in one
 segment only are merged if their labelled urls agree, and a template is blocked
-if the smoothed share of blocked urls among its labelled ones is high.
+if the smoothed share of blocked urls among its labelled ones is high. One
+without labelled urls joins the others only for a segment that they share and
+that sets their labels apart from the rest of the host.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -46,9 +48,11 @@ def judge_urls(urls: DataFrame, rules: dict[str, str] | None = None, least_share
     the host's urls. Templates that differ only in the first literal segment are
     merged if their shares of blocked urls differ by at most `agree`. Shares are
     smoothed with `strength` urls at the overall share; from `most_blocked` on
-    the template is blocked; one without any labelled url never is. An empty url
-    belongs to the empty host's template. Columns of `urls` with a result's name
-    are replaced, all others pass through.
+    the template is blocked. One without labelled urls is so only with merged
+    templates that have a further literal segment in common with it, and if the
+    host's other labelled urls are blocked less often by more than `agree`. An
+    empty url belongs to the empty host's template. Columns of `urls` with a
+    result's name are replaced, all others pass through.
     """
     rules = RULES if rules is None else rules
     verdicts = F.create_map(*[F.lit(x) for pair in rules.items() for x in pair]) if rules else F.create_map().cast("map<string,string>")
@@ -78,6 +82,14 @@ def judge_urls(urls: DataFrame, rules: dict[str, str] | None = None, least_share
     merged = leaves.groupBy(F.col("site").alias("of"), family.alias("kin")).agg(
         F.sum("labelled").alias("all_labelled"), F.sum("blocked").alias("all_blocked"),
         (F.coalesce(F.max(share) - F.min(share), F.lit(0.0)) <= agree).alias("alike"))
+    merged = stored(merged, "urls")
+    hosts = merged.groupBy(F.col("of").alias("home")).agg(
+        F.sum("all_labelled").alias("host_labelled"), F.sum("all_blocked").alias("host_blocked"))
+    others = F.col("host_labelled") - F.col("all_labelled")
+    apart = F.when((F.col("all_labelled") > 0) & (others > 0), F.col("all_blocked") / F.col("all_labelled")
+                   - (F.col("host_blocked") - F.col("all_blocked")) / others > agree)
+    telling = F.col("kin").rlike(r"^(/\*)*/\+.*/[^/*]") & F.coalesce(apart, F.lit(False))
+    merged = merged.join(hosts, F.col("of") == F.col("home")).withColumn("telling", telling)
     overall = leaves.agg(F.sum("blocked") / F.greatest(F.sum("labelled"), F.lit(1))).first()[0] or 0.0
 
     def impure(bad: Column, all_urls: Column) -> Column:
@@ -85,7 +97,7 @@ def judge_urls(urls: DataFrame, rules: dict[str, str] | None = None, least_share
 
     judged = leaves.withColumn("family", family).join(
         stored(merged, "urls"), (F.col("site") == F.col("of")) & (F.col("family") == F.col("kin"))).select(
-        "site", "branch", (F.when(F.col("alike"), impure(F.col("all_blocked"), F.col("all_labelled"))).otherwise(
+        "site", "branch", (F.when(F.col("alike") & ((F.col("labelled") > 0) | F.col("telling")), impure(F.col("all_blocked"), F.col("all_labelled"))).otherwise(
             impure(F.col("blocked"), F.col("labelled")))).alias("bad"))
     return unpacked(rows.join(stored(judged, "urls"), (F.col("host") == F.col("site")) & (F.col("template") == F.col("branch")), "left").withColumn(
         "verdict", F.coalesce("label", F.when(F.col("bad"), "block").otherwise("allow"))), "host", "path", "rule", "template", "verdict")

@@ -179,7 +179,14 @@ def test_url_rules_and_templates(spark):
     found = {r.page_id: r for r in url_filter.judge_urls(spark.createDataFrame(rows, "page_id long, url string")).collect()}
     for k, expected in enumerate(urls.values()):
         assert (found[k].host, found[k].path, found[k].rule, found[k].verdict) == expected
-    assert found[200].rule is None and found[200].verdict == "block" and found[202].verdict == "allow"
+    assert found[200].rule is None and found[200].verdict == "allow" and found[202].verdict == "allow"
+
+
+def test_unlabelled_url_template_needs_a_telling_segment(spark):
+    rules = {"a.org/es/bets/": "block", "a.org/fr/bets/": "block", "a.org/es/news/": "allow", "b.org/es/": "block", "b.org/fr/": "block"}
+    urls = [f"http://{host}/{lang}/{part}/{k}" for host in ("a.org", "b.org") for lang in ("es", "fr", "en") for part in ("bets", "news") for k in range(20)]
+    rows = url_filter.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules).where("rule is null and verdict = 'block'")
+    assert {(r.host, r.template) for r in rows.collect()} == {("a.org", "/en/bets/*")}
 
 
 def test_license_notices(spark, odd):
