@@ -59,31 +59,27 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], rounds: int = 20, tole
 
 
 def sampling_rates(cells: DataFrame, budget: float) -> DataFrame:
-    """Add `rate`: the probability of keeping a document, so that a `budget` share of all tokens is expected.
+    """Add `rate`: how often to draw each document on average, so that a `budget` share of all tokens is expected.
 
-    Rates are proportional to share over tokens and at most one. The common
-    factor is found by testing 64 values at a time in one aggregation.
+    Rates are proportional to share over tokens. They exceed one where a cell
+    has fewer tokens than its share asks for: a rate held at one would leave the
+    smallest values short of their targets.
     """
-    wanted = F.col("share") / F.col("tokens")
-    low, high = 0.0, (cells.agg(F.max(1 / wanted)).first()[0] or 1.0)
-    goal = budget * (cells.agg(F.sum("tokens")).first()[0] or 0)
-    for _ in range(3):
-        tries = [low + (high - low) * k / 64 for k in range(1, 65)]
-        expected = cells.agg(*[F.sum(F.least(F.lit(1.0), wanted * t) * F.col("tokens")) for t in tries]).first()
-        reached = next((k for k, tokens in enumerate(expected) if tokens is not None and tokens >= goal), 63)
-        low, high = tries[reached] - (high - low) / 64, tries[reached]
-    return cells.withColumn("rate", F.least(F.lit(1.0), wanted * high))
+    tokens, shares = cells.agg(F.sum("tokens"), F.sum("share")).first()
+    return cells.withColumn("rate", F.col("share") / F.col("tokens") * (budget * (tokens or 0.0) / (shares or 1.0)))
 
 
 def draw_rows(rows: DataFrame, budget: float, temperature: float, targets: dict[str, DataFrame] | None) -> DataFrame:
-    """Sample `rows` (doc_id, text and MARGINS) and add each one's `rate`."""
+    """Sample `rows` (doc_id, text and MARGINS) and add each one's `rate`; its whole part is drawn for certain."""
     tokens = F.greatest(F.lit(1), F.ceil(F.coalesce(F.length("text"), F.lit(0)) / 4))
     cells = small_table(rows.groupBy(*MARGINS).agg(F.sum(tokens).cast("double").alias("tokens")), "mixture")
     targets = targets or {m: small_table(tempered_targets(cells, m, temperature), "mixture") for m in MARGINS}
     rates = stored(sampling_rates(rake(cells, targets), budget).select(*[F.col(m).alias(f"of_{m}") for m in MARGINS], "rate"), "mixture")
     same = reduce(Column.__and__, [F.col(m).eqNullSafe(F.col(f"of_{m}")) for m in MARGINS])
     draw = F.pmod(F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", F.lit("mix"))).otherwise(F.xxhash64("text")), F.lit(1 << 30)) / (1 << 30)
-    return rows.join(rates, same).where(draw < F.col("rate")).drop(*[f"of_{m}" for m in MARGINS])
+    times = (F.floor("rate") + (draw < F.col("rate") - F.floor("rate")).cast("long")).cast("int")
+    drawn = rows.join(rates, same).withColumn("times", times).where("times > 0")
+    return drawn.withColumn("time", F.explode(F.sequence(F.lit(1), F.col("times")))).drop("time", "times", *[f"of_{m}" for m in MARGINS])
 
 
 def with_margins(docs: DataFrame) -> DataFrame:
@@ -96,8 +92,9 @@ def mix_documents(docs: DataFrame, budget: float = 0.7, temperature: float = 0.7
     Tokens are estimated as a quarter of the characters, at least one. Without
     `targets`, each margin's shares are tempered, which cuts a dominant source.
     A document is drawn by a hash of its id, so repeated runs and repeated rows
-    agree; rows without an id are drawn by their text. A `topic` or `rate` that
-    `docs` already has is replaced, all other columns pass through.
+    agree; rows without an id are drawn by their text. Documents with a rate
+    above one are returned several times. A `topic` or `rate` that `docs` already
+    has is replaced, all other columns pass through.
     """
     return unpacked(draw_rows(with_margins(docs), budget, temperature, targets), "topic", "rate")
 

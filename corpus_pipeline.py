@@ -38,7 +38,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents sampled towards tempered shares of source, language and topic."""
+    """Documents sampled towards tempered shares of source, language and topic; rare kinds may repeat."""
     return sampled_documents(docs)
 
 

@@ -211,6 +211,13 @@ def test_mixture_cuts_the_dominant_source(spark):
     assert 850 < mixed.sum() < 1150 and mixed["small"] / mixed.sum() > 0.14
 
 
+def test_mixture_repeats_documents_to_meet_its_targets(spark):
+    rows = [(k, f"{PROSE} {k}", "en", "small" if k % 50 == 0 else "big", 1, None) for k in range(5000)]
+    mixed = mixing.mix_documents(spark.createDataFrame(rows, DOCS), budget=0.9).groupBy("source").count().toPandas().set_index("source")["count"]
+    target = 0.02 ** 0.7 / (0.02 ** 0.7 + 0.98 ** 0.7)
+    assert mixed.sum() == pytest.approx(4500, rel=0.03) and mixed["small"] / mixed.sum() == pytest.approx(target, rel=0.05)
+
+
 def test_scores_on_held_out_documents(spark, odd):
     draw = np.random.default_rng(4)
     insults = ["dolt", "oaf", "lout"]  # stand-ins, made up for the test
