@@ -1,30 +1,45 @@
-"""Removal of boilerplate lines by how many of a site's pages carry them."""
+"""Removal of boilerplate lines by how many of a site's pages carry them, and of long passages that any two pages share."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bourse.llm.storage import carried, corpus_table, stored, unpacked
-from bourse.llm.text import has_word, lines
+from bourse.llm.text import has_word, lines, words
 
 
-def boilerplate_lines(pages: DataFrame, site: str = "source", most_pages: float = 0.05, least_pages: int = 5) -> DataFrame:
+def boilerplate_lines(pages: DataFrame, site: str = "source", most_pages: float = 0.01) -> DataFrame:
     """Per `site`, the hashes of lines on more than `most_pages` of its pages, with the first page of each.
 
     A line counts once a page, and a site has fewer than (lines a page) /
     `most_pages` such lines, so the lists stay short however large the site is.
-    Lines on fewer than `least_pages` pages are never boilerplate.
+    A line on a single page is never boilerplate.
     """
     found = pages.select(F.col(site).alias("site"), F.col("doc_id").alias("page"), F.explode(F.array_distinct(
         F.transform(F.filter(lines(F.col("text")), has_word), lambda line: F.xxhash64(line)))).alias("line"))
     counts = found.groupBy("site", "line").agg(F.count("*").alias("pages"), F.min("page").alias("first")).where(
-        F.col("pages") >= least_pages)
+        F.col("pages") > 1)
     totals = stored(pages.groupBy(F.col(site).alias("of")).agg(F.count("*").alias("all")), "lines")
     frequent = counts.join(totals, F.col("site").eqNullSafe(F.col("of"))).where(F.col("pages") > F.col("all") * most_pages)
     return stored(frequent.groupBy("site").agg(F.collect_list(F.struct("line", "first")).alias("boilerplate")), "lines")
 
 
-def drop_boilerplate(pages: DataFrame, site: str = "source", most_pages: float = 0.05, least_pages: int = 5) -> DataFrame:
-    """`pages` with boilerplate lines removed from `text`, and `n_dropped_lines` added.
+def repeated_passages(pages: DataFrame, least_words: int = 50) -> DataFrame:
+    """Per page (`holder`), the hashes of its lines of `least_words` or more words that a page with a smaller doc_id has too."""
+    def is_long(line):
+        return (F.length(line) >= 2 * least_words - 1) & (F.size(words(line)) >= least_words)
+
+    found = stored(pages.select(F.col("doc_id").alias("holder"), F.explode(F.array_distinct(
+        F.transform(F.filter(lines(F.col("text")), is_long), lambda line: F.xxhash64(line)))).alias("line")), "lines")
+    shared = stored(found.groupBy("line").agg(F.count("*").alias("pages"), F.min("holder").alias("first")).where("pages > 1"), "lines")
+    copies = found.join(shared, "line").where(~F.col("holder").eqNullSafe(F.col("first")))
+    return stored(copies.groupBy("holder").agg(F.collect_set("line").alias("passages")), "lines")
+
+
+def drop_boilerplate(pages: DataFrame, site: str = "source", most_pages: float = 0.01, least_words: int = 50) -> DataFrame:
+    """`pages` with boilerplate lines and repeated passages removed from `text`, and `n_dropped_lines` added.
+
+    Boilerplate is judged by site; lines of `least_words` or more words go as soon
+    as two pages of any sites share them.
 
     The page with the smallest doc_id keeps each line, so no text vanishes from
     the corpus, not even that of a page which the site repeats in many copies.
@@ -32,20 +47,22 @@ def drop_boilerplate(pages: DataFrame, site: str = "source", most_pages: float =
     `n_dropped_lines` that `pages` already has is replaced, all other columns
     pass through.
     """
-    boilerplate = boilerplate_lines(pages, site, most_pages, least_pages)
+    boilerplate = boilerplate_lines(pages, site, most_pages)
     joined = carried(pages, page="doc_id", text="text", of=site).join(boilerplate, F.col("of").eqNullSafe(F.col("site")), "left")
+    joined = joined.join(repeated_passages(pages, least_words), F.col("page").eqNullSafe(F.col("holder")), "left")
 
     def stays(line):
         code = F.xxhash64(line)
-        return ~F.exists("boilerplate", lambda b: (b["line"] == code) & ~b["first"].eqNullSafe(F.col("page"))) | ~has_word(line)
+        common = F.exists("boilerplate", lambda b: (b["line"] == code) & ~b["first"].eqNullSafe(F.col("page")))
+        return ~(F.coalesce(common, F.lit(False)) | F.coalesce(F.array_contains("passages", code), F.lit(False))) | ~has_word(line)
 
-    kept = F.when(F.col("text").isNotNull() & F.col("boilerplate").isNotNull(), F.filter(F.split("text", "\n"), stays))
+    kept = F.when(F.col("text").isNotNull() & (F.col("boilerplate").isNotNull() | F.col("passages").isNotNull()), F.filter(F.split("text", "\n"), stays))
     dropped = F.coalesce(F.size(F.split("text", "\n")) - F.size("kept_lines"), F.lit(0))
     return unpacked(joined.withColumn("kept_lines", kept).withColumn("n_dropped_lines", dropped).withColumn(
         "text", F.coalesce(F.array_join("kept_lines", "\n"), "text")), "text", "n_dropped_lines")
 
 
 def documents_without_boilerplate(spark: SparkSession, root: str) -> DataFrame:
-    """Every document with the boilerplate lines of its source removed."""
+    """Every document without its source's boilerplate lines and without long passages of earlier documents."""
     pages = drop_boilerplate(corpus_table(spark, root, "documents").select("doc_id", "source", "text"))
     return pages.select("doc_id", "n_dropped_lines", "text")

@@ -77,7 +77,13 @@ def test_site_lines_go_but_stay_once(spark):
     result = {r.doc_id: r for r in line_dedup.drop_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
     assert len(result) == 24 and result[90].text is None
     assert result[0].text == "menu\ntext 0\n" and result[7].text == "text 7\n" and result[7].n_dropped_lines == 1
-    assert result[51].text == "menu\nrare"
+    assert result[50].text == "menu\nrare" and result[51].text == ""
+
+
+def test_long_passages_stay_once_over_all_sites(spark):
+    rows = [(k, f"short\n{PROSE}\nown {k}", f"s{k}") for k in range(3)] + [(10 + k, f"text {k}", "s0") for k in range(400)]
+    result = {r.doc_id: r.text for r in line_dedup.drop_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert [result[k] for k in range(3)] == [rows[0][1], "short\nown 1", "short\nown 2"]
 
 
 def reachable(ids, linked):
