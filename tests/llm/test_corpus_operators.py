@@ -202,6 +202,13 @@ def test_license_notices(spark, odd):
     assert licenses.scan_licenses(odd).collect() == []
 
 
+def test_license_notices_within_longer_text(spark):
+    header = "Package sort orders things.\n\nUse of this source code is governed by a BSD-style\nlicense that can be found in the LICENSE file.\npackage sort"
+    texts = [header, "Intro\nCopyright 2020 Foo. All rights reserved. Printed in Bar.", f"{PROSE} released under the MIT License. {PROSE}"]
+    rows = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.line, r.license, r.dice) for r in rows) == [(0, -1, "BSD-3-Clause", 1.0), (1, 1, "reserved", 1.0), (2, 0, "MIT", 1.0)]
+
+
 def test_raking_meets_both_margins(spark):
     cells = spark.createDataFrame([("a", "x", 100.0), ("a", "y", 300.0), ("b", "x", 500.0), ("b", None, 100.0)], "source string, lang string, tokens double")
     targets = {"source": spark.createDataFrame([("a", 0.5), ("b", 0.5)], "value string, target double"),
