@@ -8,6 +8,7 @@ the list of its pairs.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ from bourse.llm.components import connected_components, smallest_reachable
 from bourse.llm.storage import corpus_table, stored
 
 STRIP = 1024  # rows of a tile multiplied at once, which bounds a task's memory
+LARGEST_TILE = 8192  # rows
 EXACT_SUM = 1024  # so many products of two int8 values still add up exactly in float32
 
 
@@ -28,10 +30,9 @@ def quantize(unit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return rounded.astype(np.float32), step, np.linalg.norm(unit - rounded * step[:, None], axis=1)
 
 
-def close_pairs(left: np.ndarray, right: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of all pairs of unit rows whose product is at least `threshold`."""
+def close_pairs(left: np.ndarray, right: np.ndarray, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions of all pairs of unit rows whose product is at least `threshold`, some at a time."""
     (a, a_step, a_error), (b, b_step, b_error) = quantize(left), quantize(right)
-    found_left, found_right = [], []
     for at in range(0, len(left), STRIP):
         rows = slice(at, at + STRIP)
         product = np.zeros((len(a[rows]), len(b)), np.float32)
@@ -44,16 +45,14 @@ def close_pairs(left: np.ndarray, right: np.ndarray, threshold: float) -> tuple[
         for some in range(0, len(i), 1 << 16):
             x, y = i[some:some + (1 << 16)], j[some:some + (1 << 16)]
             sure = np.einsum("ij,ij->i", left[x], right[y]) >= threshold
-            found_left.append(x[sure])
-            found_right.append(y[sure])
-    none = np.zeros(0, np.int64)
-    return np.concatenate([none, *found_left]), np.concatenate([none, *found_right])
+            yield x[sure], y[sure]
 
 
 def tile_links(threshold: float):
     """For the rows of one pair of tiles: each row's links to the other tile and the smallest id they reach."""
 
     def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by("first")  # so that the smallest position is the smallest id
         ids, copies, tile = (table[c].to_numpy() for c in ("first", "copies", "tile"))
         vectors = table["vector"].combine_chunks().values.to_numpy(zero_copy_only=False).reshape(len(ids), -1).astype(np.float64)
         vectors /= np.abs(vectors).max(axis=1, keepdims=True)
@@ -61,14 +60,17 @@ def tile_links(threshold: float):
         low, high = np.nonzero(tile == tile.min())[0], np.nonzero(tile == tile.max())[0]
         if table["row"][0] != table["column"][0] and tile.min() == tile.max():
             low = low[:0]
-        i, j = close_pairs(vectors[low], vectors[high], threshold)
-        i, j = low[i], high[j]
-        if table["row"][0] == table["column"][0]:
-            i, j = i[i < j], j[i < j]
-        links = np.bincount(i, copies[j], len(ids)) + np.bincount(j, copies[i], len(ids))
+        links, smallest = np.zeros(len(ids)), np.arange(len(ids))
+        for i, j in close_pairs(vectors[low], vectors[high], threshold):
+            i, j = low[i], high[j]
+            if table["row"][0] == table["column"][0]:
+                i, j = i[i < j], j[i < j]
+            links += np.bincount(i, copies[j], len(ids)) + np.bincount(j, copies[i], len(ids))
+            joined = smallest[i] != smallest[j]
+            if joined.any():
+                smallest = smallest_reachable(np.arange(len(ids)), smallest[i[joined]], smallest[j[joined]])[smallest]
         linked = links > 0
-        smallest = smallest_reachable(ids, i, j)
-        return pa.table({"id": ids[linked], "links": links[linked].astype(np.int64), "smallest": smallest[linked]})
+        return pa.table({"id": ids[linked], "links": links[linked].astype(np.int64), "smallest": ids[smallest[linked]]})
 
     return compare
 
@@ -82,8 +84,9 @@ def near_vector_groups(vectors: DataFrame, threshold: float = 0.95, tile_rows: i
     components link with nothing, and neither do vectors of different length.
     Equal vectors are compared once and counted as often as they occur.
 
-    There are at most 24 tiles until a tile would exceed 65,536 rows, so the
-    vectors are sent to a fixed number of tasks each as the table grows.
+    There are at most 24 tiles until a tile would exceed 8,192 rows, which fit a
+    task however many of them are close. Beyond that the number of tiles grows,
+    and each vector is sent to as many tasks.
     """
     vector = F.col(vector_column)
     usable = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists(vector, lambda x: x != 0)
@@ -94,7 +97,7 @@ def near_vector_groups(vectors: DataFrame, threshold: float = 0.95, tile_rows: i
         F.min("id").alias("first"), F.count("*").alias("copies"), F.first("vector").alias("vector")), "vectors")
 
     count = distinct.count()
-    tiles = math.ceil(count / max(tile_rows, min(1 << 16, math.ceil(count / 24)))) or 1
+    tiles = math.ceil(count / max(tile_rows, min(LARGEST_TILE, math.ceil(count / 24)))) or 1
     tile = F.pmod(F.xxhash64("first"), F.lit(tiles)).cast("int")
     pairs = distinct.select("first", "copies", "vector", F.size("vector").alias("width"), tile.alias("tile")).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1)))).select(

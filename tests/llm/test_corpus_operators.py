@@ -2,9 +2,11 @@
 
 import os
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -143,6 +145,20 @@ def test_vector_links_match_brute_force(spark):
         assert (found[i].n_links, found[i].component_id, found[i].kept) == (links, group, group == i)
 
 
+def test_many_close_vectors_fit_a_task():
+    count = 6000
+    vectors = np.ones((count, 4)) + np.random.default_rng(5).normal(size=(count, 4)) * 0.01
+    same = pa.array(np.zeros(count, np.int64))
+    table = pa.table({"first": pa.array(np.arange(count)[::-1] + 7), "copies": pa.array(np.ones(count, np.int64)), "tile": same, "row": same,
+                      "column": same, "vector": pa.array(vectors.tolist(), pa.list_(pa.float64()))})
+    tracemalloc.start()
+    links = embedding_dedup.tile_links(0.95)(table)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert set(links["links"].to_pylist()) == {count - 1} and set(links["smallest"].to_pylist()) == {7}
+    assert peak < 400e6  # a list of all pairs takes 576 MB
+
+
 def test_tokens_round_trip_and_fill_sequences(odd):
     from tokenizers import Tokenizer
 
