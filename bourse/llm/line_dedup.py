@@ -1,65 +1,71 @@
-"""Removal of boilerplate lines by how many of a site's pages carry them, and of long passages that any two pages share."""
+"""Removal of boilerplate lines by how many of a site's pages carry them, and of long passages that any two pages share.
+
+Only hashes of lines are counted and compared. The texts themselves are moved
+once, to meet the list of lines that their page loses.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bourse.llm.storage import carried, corpus_table, stored, unpacked
-from bourse.llm.text import has_word, lines, words
-
+from bourse.llm.storage import corpus_table, stored, unpacked
+from bourse.llm.text import lines, words
 
-def boilerplate_lines(pages: DataFrame, site: str = "source", most_pages: float = 0.01) -> DataFrame:
-    """Per `site`, the hashes of lines on more than `most_pages` of its pages, with the first page of each.
 
-    A line counts once a page, and a site has fewer than (lines a page) /
-    `most_pages` such lines, so the lists stay short however large the site is.
-    A line on a single page is never boilerplate.
-    """
-    found = pages.select(F.col(site).alias("site"), F.col("doc_id").alias("page"), F.explode(F.array_distinct(
-        F.transform(F.filter(lines(F.col("text")), has_word), lambda line: F.xxhash64(line)))).alias("line"))
-    counts = found.groupBy("site", "line").agg(F.count("*").alias("pages"), F.min("page").alias("first")).where(
-        F.col("pages") > 1)
-    totals = stored(pages.groupBy(F.col(site).alias("of")).agg(F.count("*").alias("all")), "lines")
-    frequent = counts.join(totals, F.col("site").eqNullSafe(F.col("of"))).where(F.col("pages") > F.col("all") * most_pages)
-    return stored(frequent.groupBy("site").agg(F.collect_list(F.struct("line", "first")).alias("boilerplate")), "lines")
+def page_lines(pages: DataFrame, site: str = "source") -> DataFrame:
+    """Each distinct line with a word of each page, as a hash with its number of words."""
+    distinct = F.transform(F.array_distinct(lines(F.col("text"))), lambda line: F.struct(
+        F.xxhash64(line).alias("line"), F.size(words(line)).alias("n_words")))
+    return pages.select(F.col("doc_id").alias("page"), F.col(site).alias("site"), F.inline(distinct)).where("n_words > 0")
 
 
-def repeated_passages(pages: DataFrame, least_words: int = 50) -> DataFrame:
-    """Per page (`holder`), the hashes of its lines of `least_words` or more words that a page with a smaller doc_id has too."""
-    def is_long(line):
-        return (F.length(line) >= 2 * least_words - 1) & (F.size(words(line)) >= least_words)
+def removed_lines(pages: DataFrame, site: str = "source", most_pages: float = 0.01, short_line: int = 5, most_pages_short: float = 0.1,
+                  least_words: int = 50) -> DataFrame:
+    """Per page, the hashes of the lines it loses; pages that lose none are left out.
 
-    found = stored(pages.select(F.col("doc_id").alias("holder"), F.explode(F.array_distinct(
-        F.transform(F.filter(lines(F.col("text")), is_long), lambda line: F.xxhash64(line)))).alias("line")), "lines")
-    shared = stored(found.groupBy("line").agg(F.count("*").alias("pages"), F.min("holder").alias("first")).where("pages > 1"), "lines")
-    copies = found.join(shared, "line").where(~F.col("holder").eqNullSafe(F.col("first")))
-    return stored(copies.groupBy("holder").agg(F.collect_set("line").alias("passages")), "lines")
+    A line goes if it stands on more than `most_pages` of its site's pages, or if
+    it has `least_words` or more words and any other page has it. Lines under
+    `short_line` words, such as a closing bracket or a one-word sentence, repeat by
+    chance and go only beyond `most_pages_short`. A line on a single page always
+    stays, and the page with the smallest doc_id keeps each line in either case.
+    """
+    found = stored(page_lines(pages, site), "lines")
+    totals = pages.groupBy(F.col(site).alias("of")).agg(F.count("*").alias("all"))
+    ratio = F.when(F.col("n_words") < short_line, most_pages_short).otherwise(most_pages)
+    counted = found.groupBy("site", "line", "n_words").agg(F.count("*").alias("pages"), F.min("page").alias("first")).where("pages > 1")
+    frequent = counted.join(totals, F.col("site").eqNullSafe(F.col("of"))).where(F.col("pages") > F.col("all") * ratio).select(
+        F.col("site").alias("of"), F.col("line").alias("common"), "first")
+    long = found.where(F.col("n_words") >= least_words)
+    shared = long.groupBy(F.col("line").alias("common")).agg(F.count("*").alias("pages"), F.min("page").alias("first")).where("pages > 1")
+    lost = found.join(frequent, (F.col("line") == F.col("common")) & F.col("site").eqNullSafe(F.col("of"))).select("page", "site", "line", "first").union(
+        long.join(shared, F.col("line") == F.col("common")).select("page", "site", "line", "first"))
+    return stored(lost.where(~F.col("page").eqNullSafe(F.col("first"))).groupBy("page", "site").agg(F.collect_set("line").alias("lost")), "lines")
+
+
+def clean_rows(pages: DataFrame, site: str = "source", **limits: float) -> DataFrame:
+    """Each whole row of `pages` as the struct `row`, its `text` without the lines that `removed_lines` names, and `n_dropped_lines`.
+
+    The list grows with the corpus, so it always meets the texts in a shuffle, however short it is.
+    """
+    lost = removed_lines(pages, site, **limits).hint("shuffle_hash")
+    same_page = F.col("row.doc_id").eqNullSafe(F.col("page")) & F.col("row").getField(site).eqNullSafe(F.col("site"))
+    joined = pages.select(F.struct("*").alias("row")).join(lost, same_page, "left")
+    text = F.col("row.text")
+    kept = F.when(F.col("lost").isNotNull(), F.filter(F.split(text, "\n"), lambda line: ~F.array_contains("lost", F.xxhash64(line))))
+    return joined.withColumn("kept", kept).select(
+        "row", F.coalesce(F.array_join("kept", "\n"), text).alias("text"),
+        F.coalesce(F.size(F.split(text, "\n")) - F.size("kept"), F.lit(0)).alias("n_dropped_lines"))
 
 
-def drop_boilerplate(pages: DataFrame, site: str = "source", most_pages: float = 0.01, least_words: int = 50) -> DataFrame:
+def drop_boilerplate(pages: DataFrame, site: str = "source", **limits: float) -> DataFrame:
     """`pages` with boilerplate lines and repeated passages removed from `text`, and `n_dropped_lines` added.
 
-    Boilerplate is judged by site; lines of `least_words` or more words go as soon
-    as two pages of any sites share them.
-
-    The page with the smallest doc_id keeps each line, so no text vanishes from
-    the corpus, not even that of a page which the site repeats in many copies.
-    Pages without a site count as one site; a null text stays null. An
-    `n_dropped_lines` that `pages` already has is replaced, all other columns
-    pass through.
+    `limits` are those of `removed_lines`. No text vanishes from the corpus, not even
+    that of a page which the site repeats in many copies. Pages without a site count
+    as one site; pages without an id lose the lines that a page with one has, as do
+    repeated rows together; a null text stays null. Texts may be of any length. An
+    `n_dropped_lines` that `pages` already has is replaced, all other columns pass through.
     """
-    boilerplate = boilerplate_lines(pages, site, most_pages)
-    joined = carried(pages, page="doc_id", text="text", of=site).join(boilerplate, F.col("of").eqNullSafe(F.col("site")), "left")
-    joined = joined.join(repeated_passages(pages, least_words), F.col("page").eqNullSafe(F.col("holder")), "left")
-
-    def stays(line):
-        code = F.xxhash64(line)
-        common = F.exists("boilerplate", lambda b: (b["line"] == code) & ~b["first"].eqNullSafe(F.col("page")))
-        return ~(F.coalesce(common, F.lit(False)) | F.coalesce(F.array_contains("passages", code), F.lit(False))) | ~has_word(line)
-
-    kept = F.when(F.col("text").isNotNull() & (F.col("boilerplate").isNotNull() | F.col("passages").isNotNull()), F.filter(F.split("text", "\n"), stays))
-    dropped = F.coalesce(F.size(F.split("text", "\n")) - F.size("kept_lines"), F.lit(0))
-    return unpacked(joined.withColumn("kept_lines", kept).withColumn("n_dropped_lines", dropped).withColumn(
-        "text", F.coalesce(F.array_join("kept_lines", "\n"), "text")), "text", "n_dropped_lines")
+    return unpacked(clean_rows(pages, site, **limits), "text", "n_dropped_lines")
 
 
 def documents_without_boilerplate(spark: SparkSession, root: str) -> DataFrame:

@@ -9,6 +9,7 @@ only its emptiest one) are exchanged between partitions and packed again.
 import array
 import base64
 import os
+import re
 from functools import reduce
 
 import numpy as np
@@ -17,11 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from bourse.llm.storage import corpus_table, stored
+from bourse.llm.storage import carried, corpus_table, stored, unpacked
 
 SPECIAL = "<|endoftext|>"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END = 2
+BLANKS = re.compile(r"\s+")
+#: The faster tokenizer's pattern overflows its stack on a blank run of some 500,000 characters.
+LONGEST_BLANK = 100_000
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 
@@ -34,6 +38,10 @@ def load_encoding(folder: str):
     return ranks, tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={SPECIAL: len(ranks)})
 
 
+def has_long_blank(text: str) -> bool:
+    return len(text) > LONGEST_BLANK and any(len(run) > LONGEST_BLANK for run in BLANKS.findall(text))
+
+
 def token_pieces(docs: DataFrame, capacity: int = 1024, tokenizers: str | None = None) -> DataFrame:
     """Tokenize `docs` (doc_id, text) and cut what exceeds `capacity` tokens.
 
@@ -41,11 +49,20 @@ def token_pieces(docs: DataFrame, capacity: int = 1024, tokenizers: str | None =
     doc_id, piece, start, length and the token `ids` as little-endian 32-bit
     integers. All pieces but the first of a cut document are full.
     `tokenizers` names the folder of vocabulary files, by default TOKENIZER_DIR.
-    The vocabulary (under 2 MB) is sent to the executors.
+    The vocabulary (under 2 MB) is sent to the executors, in a second form for
+    texts with a very long blank run, which another library encodes to the same ids.
     """
-    ranks, _ = load_encoding(tokenizers or os.environ["TOKENIZER_DIR"])
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    ranks, _ = load_encoding(folder)
+    with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as file:
+        description = docs.sparkSession.sparkContext.broadcast(file.read())
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
+    def encode_blanks(text: str) -> list[int]:
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_str(description.value).encode(text, add_special_tokens=False).ids
+
     def encode(batches):
         import tiktoken
 
@@ -54,7 +71,10 @@ def token_pieces(docs: DataFrame, capacity: int = 1024, tokenizers: str | None =
             doc, piece, start, length, ids = [], [], [], [], []
             for row, text in enumerate(batch["text"]):
                 text = text.as_py() or ""
-                tokens = encoding.encode(text, allowed_special="all") if SPECIAL in text else encoding.encode_ordinary(text)
+                if has_long_blank(text):
+                    tokens = encode_blanks(text)
+                else:
+                    tokens = encoding.encode(text, allowed_special="all") if SPECIAL in text else encoding.encode_ordinary(text)
                 tokens.append(END)
                 packed = array.array("I", tokens).tobytes()
                 cuts = [0, *range(len(tokens) % capacity or capacity, len(tokens) + 1, capacity)]
@@ -142,25 +162,29 @@ def pack_sequences(pieces: DataFrame, capacity: int = 1024, partition_rows: int
     """Add `sequence_id` and `offset` to `pieces`, whose `length` is 1 to `capacity`.
 
     Sequences are filled without gaps from offset 0; their ids are unique but not
-    consecutive. All other columns pass through, so leave out large ones and join
-    them back. After `rounds` exchanges what was packed last stays as it is.
+    consecutive. Columns of `pieces` with these two names are replaced, all others
+    pass through, so leave out large ones and join them back. After `rounds`
+    exchanges what was packed last stays as it is.
     """
-    columns, left, packed_rounds = pieces.columns, stored(pieces, "pieces"), []
+    left, packed_rounds = stored(carried(pieces, length="length"), "pieces"), []
     schema = StructType([*left.schema, StructField("sequence_id", LongType()), StructField("offset", LongType()), StructField("again", BooleanType())])
     for turn in range(rounds + 1):
         parts = max(1, -(-left.count() // partition_rows))
         final = turn == rounds or parts == 1
-        deal = F.pmod(F.xxhash64(F.lit(turn), *columns), F.lit(parts)).alias("part")
-        packed = stored(left.select(*columns, deal).groupBy("part").applyInArrow(partition_packer(capacity, turn, final), schema), "pieces")
+        deal = F.pmod(F.xxhash64(F.lit(turn), "row"), F.lit(parts)).alias("part")
+        packed = stored(left.select("length", "row", deal).groupBy("part").applyInArrow(partition_packer(capacity, turn, final), schema), "pieces")
         packed_rounds.append(packed.where("not again").drop("again"))
-        left = packed.where("again").select(*columns)
+        left = packed.where("again").select("length", "row")
         if final or left.isEmpty():
             break
-    return reduce(DataFrame.union, packed_rounds)
+    return unpacked(reduce(DataFrame.union, packed_rounds), "sequence_id", "offset")
 
 
 def pack_documents(docs: DataFrame, capacity: int = 1024, tokenizers: str | None = None) -> DataFrame:
-    """Where each piece of each document lies in as few sequences as can be found, with a checksum of its ids."""
+    """Where each piece of each document lies in as few sequences as can be found, with a checksum of its ids.
+
+    Rows that share an id, or are repeated, are packed as documents of their own.
+    """
     pieces = token_pieces(docs, capacity, tokenizers).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return pack_sequences(pieces, capacity)
 

@@ -1,6 +1,7 @@
 """Corpus operators against brute force, round trips and held-out labels, on small invented rows."""
 
 import os
+import random
 import re
 import tracemalloc
 from collections import Counter
@@ -88,6 +89,28 @@ def test_long_passages_stay_once_over_all_sites(spark):
     assert [result[k] for k in range(3)] == [rows[0][1], "short\nown 1", "short\nown 2"]
 
 
+def test_removed_lines_match_brute_force(spark):
+    draw = random.Random(6)
+    known = [" ".join(f"l{k}w{n}" for n in range(size)) for k, size in enumerate([1, 1, 2, 4, 5, 6, 9, 12, 49, 50, 51, 80])]
+    rows = [(k, "\n".join(draw.choice([*known[:-1], known[-1], "", f"own {k}"] if draw.random() < 0.2 else [f"own {k} {n}"]) for n in range(8)),
+             draw.choice(["a", "a", "a", "b", None])) for k in range(300)]
+    found = {r.doc_id: r.text for r in line_dedup.drop_boilerplate(
+        spark.createDataFrame(rows, "doc_id long, text string, source string"), most_pages=0.04, most_pages_short=0.08).collect()}
+    holders = {line: {(k, site) for k, text, site in rows if line in text.split("\n")} for line in known}
+    sizes = Counter(site for *_, site in rows)
+    for k, text, site in rows:
+        kept = []
+        for line in text.split("\n"):
+            n = len(line.split())
+            everywhere = [page for page, _ in holders.get(line, ())]
+            here = [page for page, of in holders.get(line, ()) if of == site]
+            common = len(here) > max(1, sizes[site] * (0.08 if n < 5 else 0.04)) and k != min(here)
+            if not common and not (n >= 50 and len(everywhere) > 1 and k != min(everywhere)):
+                kept.append(line)
+        assert found[k] == "\n".join(kept)
+    assert sum(found[k] != text for k, text, _ in rows) > 50
+
+
 def reachable(ids, linked):
     best = dict(zip(ids, ids, strict=True))
     changed = True
@@ -175,6 +198,21 @@ def test_tokens_round_trip_and_fill_sequences(odd):
         assert rows.offset.tolist() == [0, *rows.length.cumsum()[:-1]] and rows.length.sum() <= 64
 
 
+def test_very_long_blank_runs_are_encoded(spark):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    text = f"before{' ' * 2_000_000}<|endoftext|> after"
+    pieces = packing.token_pieces(spark.createDataFrame([(1, text)], "doc_id long, text string")).toPandas().sort_values("piece")
+    assert np.frombuffer(b"".join(pieces.ids), "<u4").tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 2]
+
+
+def test_packing_keeps_clashing_columns(spark):
+    pieces = spark.createDataFrame([(k, 30, "own", "own", 9) for k in range(5)], "doc_id long, length long, part string, again string, offset long")
+    rows = packing.pack_sequences(pieces, capacity=64).collect()
+    assert sorted(r.offset for r in rows) == [0, 0, 0, 30, 30] and {(r.part, r.again) for r in rows} == {("own", "own")}
+
+
 def test_exchange_between_partitions_nears_the_bound(spark):
     sizes = np.random.default_rng(3).integers(1, 101, 3000)
     pieces = spark.createDataFrame([(k, int(n)) for k, n in enumerate(sizes)], "doc_id long, length long")
