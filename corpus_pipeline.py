@@ -8,12 +8,12 @@ lie in the training sequences.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bourse.llm.line_dedup import drop_boilerplate
+from bourse.llm.line_dedup import clean_rows
 from bourse.llm.mixing import sampled_documents
 from bourse.llm.packing import pack_documents
 from bourse.llm.quality_rules import passing_documents
 from bourse.llm.simhash import near_duplicate_groups
-from bourse.llm.storage import carried, corpus_table, stored
+from bourse.llm.storage import corpus_table, stored
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -23,8 +23,8 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without their site's boilerplate lines, with `n_chars` as it is now."""
-    cleaned = drop_boilerplate(carried(docs, doc_id="doc_id", source="source", text="text"))
-    return cleaned.select(F.col("row").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("long")).alias("row")).select("row.*")
+    cleaned = F.col("row").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("long"))
+    return clean_rows(docs).select(cleaned.alias("row")).select("row.*")
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
