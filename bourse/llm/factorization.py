@@ -58,15 +58,40 @@ def _logistic(margin: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
 
 
+def telling_pairs(flat: np.ndarray, sizes: list[int], labels: np.ndarray, names: np.ndarray, least: float, min_support: int) -> np.ndarray:
+    """Those of the features `names` that tell more about the label beside another one of them.
+
+    Each of the two must be associated with the label among the documents that have
+    the other; else any word beside a telling one would pass. Pairs are counted by a
+    matrix product over the documents.
+    """
+    place = np.searchsorted(names, flat)
+    known = (place < len(names)) & (names[np.minimum(place, len(names) - 1)] == flat) if len(names) else np.zeros(len(flat), bool)
+    present = np.zeros((len(sizes), len(names)), np.float32)
+    present[np.repeat(np.arange(len(sizes)), sizes)[known], place[known]] = 1
+    having = (present.T @ present).astype(np.float64)
+    with_label = (present[labels == 1].T @ present[labels == 1]).astype(np.float64)
+    own, own_label = np.diag(having)[:, None], np.diag(with_label)[:, None]
+    share = own_label / np.maximum(own, 1)
+    expected = having * share
+    beside = (with_label - expected) ** 2 / np.maximum(expected * (1 - share) * (1 - having / np.maximum(own, 1)), 1)
+    telling = (np.minimum(beside, beside.T) >= least) & (having >= min_support)
+    np.fill_diagonal(telling, False)
+    return names[telling.any(axis=1)]
+
+
 def fit(documents: list[np.ndarray], labels: np.ndarray, factors: int = 4, steps: int = 500, batch: int = 1024,
         rate: float = 0.05, shrink: float = 1e-4, min_support: int = 4, min_association: float = 12.0,
-        min_strength: float = 0.004) -> FactorizationMachine:
+        min_strength: float = 0.004, paired_features: int = 3000) -> FactorizationMachine:
     """Fit to documents given as arrays of distinct feature buckets, with labels 0 and 1.
 
-    Only features in at least `min_support` documents get weights, and only if
-    their chi-square statistic with the label reaches `min_association` and its
-    ratio to the number of documents `min_strength`: the many words that occur
-    by chance would otherwise drown the few that tell. Without both labels, the
+    Only features in at least `min_support` documents get weights, and only if they
+    tell something: the many words that occur by chance would otherwise drown the
+    few that do. A feature tells if its chi-square statistic with the label reaches
+    `min_association` and its ratio to the number of documents `min_strength`, or if
+    it does so beside another feature, even where both are neutral alone. There are
+    many more pairs, so they need three times as much. Pairs are counted
+    among the `paired_features` that most documents have. Without both labels, the
     model returns the smoothed share of label 1.
     """
     labels = np.asarray(labels, np.float64)
@@ -81,11 +106,13 @@ def fit(documents: list[np.ndarray], labels: np.ndarray, factors: int = 4, steps
     names, place = np.unique(flat, return_inverse=True)
     having = np.bincount(place, minlength=len(names)).astype(np.float64)
     with_label = np.bincount(place, np.repeat(labels, sizes), len(names))
+    least = max(min_association, min_strength * total)
+    common = (having >= min_support) & (having < total)
     expected = having * positive / total
     spread = expected * (1 - positive / total) * (1 - having / total)
-    association = (with_label - expected) ** 2 / np.maximum(spread, 1e-9)
-    model.buckets = names[(having >= min_support) & (spread > 0) & (
-        association >= max(min_association, min_strength * total))]
+    alone = names[common & ((with_label - expected) ** 2 >= least * spread)]
+    frequent = np.flatnonzero(common)[np.argsort(-having[common], kind="stable")[:paired_features]]
+    model.buckets = np.union1d(alone, telling_pairs(flat, sizes, labels, names[np.sort(frequent)], 3 * least, min_support))
     model.weights = np.zeros(len(model.buckets))
     model.factors = np.random.default_rng(7).normal(0, 0.02, (len(model.buckets), factors))
     order = np.random.default_rng(7).permutation(total)

@@ -54,28 +54,23 @@ def window_hashes(tokens: Column, width: int) -> Column:
 def repeated_window_words(tokens: Column, width: int = 3) -> Column:
     """How many words lie in a `width`-word window that occurs twice or more.
 
-    Window hashes are sorted with their position in the low bits, so repeats
-    are neighbours; this takes n log n steps for a text of n words. Texts
-    without a repeated window stop at a count of the distinct hashes.
+    Window hashes are sorted with their positions, so repeats are neighbours; this
+    takes n log n steps for a text of n words. Texts without a repeated window stop
+    at a count of the distinct hashes.
     """
     none, reach = F.lit(0).cast("long"), F.lit(width).cast("long")
 
-    def positions(hashes: Column, span: Column) -> Column:
-        """Sorted starts of the repeated windows; `span` is a power of two above the length."""
-        keys = F.transform(hashes, lambda h, i: h.bitwiseAND(F.lit((1 << 63) - 1).bitwiseXOR(span - 1)) + i)
-
-        def repeated(ordered: Column) -> Column:
-            return F.filter(ordered, lambda k, j: (k - F.get(ordered, j - 1) < span) | (F.get(ordered, j + 1) - k < span))
-
-        return F.sort_array(F.transform(let(F.sort_array(keys), repeated), lambda k: k.bitwiseAND(span - 1)))
+    def repeated(ordered: Column) -> Column:
+        """Sorted starts of the windows whose hash a neighbour has too."""
+        again = F.filter(ordered, lambda k, j: (k["hash"] == F.get(ordered, j - 1)["hash"]) | (k["hash"] == F.get(ordered, j + 1)["hash"]))
+        return F.sort_array(F.transform(again, lambda k: k["at"]))
 
     def covered(starts: Column) -> Column:
         steps = F.transform(starts, lambda p, j: F.least(reach, F.coalesce(F.get(starts, j + 1) - p, reach)))
         return F.aggregate(steps, none, lambda total, step: total + step)
 
     def count(hashes: Column) -> Column:
-        span = F.pow(F.lit(2.0), F.length(F.bin(F.size(hashes)))).cast("long")
-        return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), none).otherwise(
-            let(span, lambda power: let(positions(hashes, power), covered)))
+        keyed = F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("hash"), i.cast("long").alias("at"))))
+        return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), none).otherwise(let(let(keyed, repeated), covered))
 
     return let(window_hashes(tokens, width), count)

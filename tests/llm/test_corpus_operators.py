@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from bourse.llm import embedding_dedup, licenses, line_dedup, mixing, packing, quality_model, quality_rules, simhash, toxicity, url_filter
+from bourse.llm import embedding_dedup, factorization, licenses, line_dedup, mixing, packing, quality_model, quality_rules, simhash, toxicity, url_filter
 from bourse.llm.components import connected_components
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, stats_note string"
@@ -285,6 +285,23 @@ def test_mixture_repeats_documents_to_meet_its_targets(spark):
     assert mixed.sum() == pytest.approx(4500, rel=0.03) and mixed["small"] / mixed.sum() == pytest.approx(target, rel=0.05)
 
 
+def test_a_label_that_depends_on_a_pair_is_learned():
+    draw = np.random.default_rng(8)
+    docs, labels = [], []
+    for _ in range(3000):
+        first, second = draw.random(2) < 0.5
+        docs.append(np.unique(np.concatenate([draw.integers(10, 500, 40), [1] * int(first), [2] * int(second)]).astype(np.int32)))
+        labels.append(int(first == second))
+    model = factorization.fit(docs[:2000], np.array(labels[:2000]))
+    scores = model.score(docs[2000:])
+    assert {1, 2} <= set(model.buckets) and ((scores >= 0.5) == np.array(labels[2000:])).mean() > 0.97
+    known = {int(b): k for k, b in enumerate(model.buckets)}
+    for doc, score in zip(docs[2000:2050], scores, strict=False):
+        at = [known[int(b)] for b in doc if int(b) in known]
+        margin = model.bias + sum(model.weights[i] for i in at) + sum(model.factors[i] @ model.factors[j] for i in at for j in at if i < j)
+        assert score == pytest.approx(1 / (1 + np.exp(-margin)))
+
+
 def test_scores_on_held_out_documents(spark, odd):
     draw = np.random.default_rng(4)
     insults = ["dolt", "oaf", "lout"]  # stand-ins, made up for the test
