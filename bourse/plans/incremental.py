@@ -1,20 +1,21 @@
 """Upkeep of the clean and gold tables from new raw rows.
 
-The store keeps the newest version of every bar and article, unusable ones
-included. New rows are merged by taking the greatest version of stored and new
-ones, so it makes no difference whether rows arrive late, out of order or twice.
-The clean tables are the usable versions, and gold is recomputed only in the
-partitions that the new rows touch. All tables of a step are committed together.
+Each step appends the newest version of the bars and articles it brings, unusable
+ones included, and readers take the greatest version of a key. So it makes no
+difference whether rows arrive late, out of order or twice. The clean tables are
+the usable versions. Gold is recomputed for the days that a step can change, and
+only rows that come out different are written.
+
+A step works out what it may change from its own rows and from stored versions,
+never from a comparison with the state before it. It can therefore be repeated
+after a stop at any point.
 """
 
-from datetime import datetime, timezone
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bourse.functions import epoch_micros
 from bourse.operators import cleaning, gold, staging
-from bourse.plans.snapshots import Snapshots, with_part
+from bourse.plans.change_tables import ChangeTables, within
 from bourse.sources.tables import read_table
 from bourse.sources.workspace import job_dir, work_root
 
@@ -46,95 +47,96 @@ def silver_news(articles: DataFrame) -> DataFrame:
     return cleaning.trim_articles(articles.filter(cleaning.headline_is_usable())).select(*cleaning.SILVER_NEWS_COLUMNS)
 
 
-def first_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Per ticker the earliest `since` from which clean bars were added, removed or changed in value."""
-    values = F.struct("close", "volume", "daily_return_pct")
-    old, new = before.select("ticker", "date", values.alias("old")), after.select("ticker", "date", values.alias("new"))
-    return old.join(new, ["ticker", "date"], "full").where(~F.col("old").eqNullSafe(F.col("new"))).groupBy("ticker").agg(F.min("date").alias("since"))
+def current(store: ChangeTables, name: str, tickers: DataFrame | None = None) -> DataFrame:
+    """The newest version of every bar or article, or of those of some tickers."""
+    rows = store.changes(name)
+    return cleaning.latest_versions(rows if tickers is None else rows.join(tickers, "ticker", "left_semi"), *VERSIONS[name])
 
 
-def refreshed_performance(stored: DataFrame, prices: DataFrame, changes: DataFrame) -> DataFrame:
-    """Rolling metrics recomputed from each ticker's first change on.
+def changed_since(store: ChangeTables, newest: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rolling metrics of each ticker from its first new bar on, and the scope they cover.
 
-    Reads back only the bars before it that its longest trailing frame needs.
+    Of earlier bars only those that the longest trailing frame needs are used.
     """
-    history = prices.join(changes, "ticker")
+    since = newest.groupBy("ticker").agg(F.min("date").alias("since"))
+    history = silver_prices(current(store, "bars", since)).join(since, "ticker")
     back = F.row_number().over(Window.partitionBy("ticker", F.col("date") < F.col("since")).orderBy(F.col("date").desc()))
     needed = history.withColumn("back", back).where((F.col("date") >= F.col("since")) | (F.col("back") < LONGEST_FRAME))
-    fresh = gold.rolling_metrics(needed).join(changes, "ticker").where(F.col("date") >= F.col("since"))
-    kept = stored.join(changes, "ticker", "left").where(F.col("since").isNull() | (F.col("date") < F.col("since")))
-    return kept.select(*gold.PERFORMANCE_COLUMNS).union(fresh.select(*gold.PERFORMANCE_COLUMNS))
+    fresh = gold.rolling_metrics(needed).join(since, "ticker").where(F.col("date") >= F.col("since")).select(*gold.PERFORMANCE_COLUMNS)
+    return fresh, since
 
 
-def merge(store: Snapshots, new: dict[str, DataFrame], derived: tuple[str, ...] = (), loads: DataFrame | None = None):
-    """Merge staged rows (`bars`, `articles`) and refresh the `derived` gold tables, in one commit.
+def touched_days(store: ChangeTables, newest: dict[str, DataFrame]) -> DataFrame:
+    """Each ticker and day whose bars or articles the new rows may change, as a scope.
 
-    `loads` (a row per merged load) is recorded with them. Merging the same
-    rows again changes nothing, so a step that was stopped is simply repeated.
+    An article's older versions count too, since it may have stood on another day.
     """
+    days = []
+    if "bars" in newest:
+        days.append(newest["bars"].select("ticker", "date"))
+    if "articles" in newest:
+        keys = newest["articles"].select("ticker", F.col("url").alias("of"))
+        versions = store.changes("articles").alias("v").join(keys.alias("k"), F.expr("v.ticker <=> k.ticker and url <=> of"), "left_semi")
+        days.append(versions.select("ticker", F.col("published_at").cast("date").alias("date")))
+    return (days[0] if len(days) == 1 else days[0].union(days[1])).distinct()
+
+
+def merge(store: ChangeTables, new: dict[str, DataFrame], derived: tuple[str, ...] = ()):
+    """Merge staged rows (`bars`, `articles`) and bring the `derived` gold tables up to date."""
     work_root(store.spark)
-    newest = {name: with_part(cleaning.latest_versions(rows, *VERSIONS[name])).checkpoint() for name, rows in new.items()}
-    touched = sorted({r.part for rows in newest.values() for r in rows.select("part").distinct().collect()})
-    tables, current = {}, {}
-    for name in ("bars", "articles"):
-        current[name] = store.read(name, touched)
-        if name in newest:
-            keys, version = VERSIONS[name]
-            merged = cleaning.latest_versions(current[name].unionByName(newest[name].drop("part")), keys, version)
-            tables[name] = current[name] = with_part(merged).checkpoint()
+    newest = {name: cleaning.latest_versions(rows, *VERSIONS[name]).checkpoint() for name, rows in new.items()}
+    for name, rows in newest.items():
+        store.append(name, rows)
     if "performance" in derived:
-        changes = first_changes(silver_prices(store.read("bars", touched)), silver_prices(current["bars"]))
-        tables["performance"] = with_part(refreshed_performance(store.read("performance", touched), silver_prices(current["bars"]), changes))
-    if "summary" in derived:
-        tables["summary"] = with_part(gold.daily_stock_summary(silver_prices(current["bars"]), silver_news(current["articles"])))
-    if "volume" in derived:
-        tables["volume"] = with_part(gold.news_volume(silver_news(current["articles"])))
-    if loads is not None:
-        # Recorded loads are only ever added to: each step's are a partition of their own.
-        tables["loads"] = loads.withColumn("part", F.lit(-1 - len(store.folders("loads"))))
-    store.commit(tables, touched)
-
-
-def unmerged(raw: DataFrame, store: Snapshots) -> DataFrame:
-    """Raw rows of loads not merged yet, however old their load time is."""
-    return raw.join(store.read("loads").select("ingested_at"), "ingested_at", "left_anti")
-
-
-def load_years(raw: DataFrame) -> list[tuple[int, int]]:
-    """The load history cut at the turn of each year (UTC): first and last epoch µs."""
-    low, high = raw.agg(F.min("ingested_at"), F.max("ingested_at")).first()
-    if low is None:
-        return []
-    years = range(*(datetime.fromtimestamp(t / 1e6, timezone.utc).year + k for k, t in enumerate((low, high))))
-    return [(epoch_micros(datetime(year, 1, 1)), epoch_micros(datetime(year + 1, 1, 1)) - 1) for year in years]
-
-
-def merge_loads(store: Snapshots, raw: DataFrame, kind: str, derived: tuple[str, ...] = ()):
-    """Merge every load of `raw` that isn't recorded yet, a year of them at a time."""
+        store.update("performance", *changed_since(store, newest["bars"]))
+    if "summary" in derived or "volume" in derived:
+        days = touched_days(store, newest).checkpoint()
+        tickers = days.select("ticker").distinct()
+        news = silver_news(current(store, "articles", tickers))
+        news = within(news.withColumn("date", F.col("published_date")), days).drop("date")
+        if "summary" in derived:
+            store.update("summary", gold.daily_stock_summary(silver_prices(within(current(store, "bars", tickers), days)), news), days)
+        if "volume" in derived:
+            store.update("volume", gold.news_volume(news), days)
+
+
+def unmerged(raw: DataFrame, store: ChangeTables) -> DataFrame:
+    """Loads (`ingested_at`, `n_rows`) not merged yet, or that had fewer rows when they were."""
+    merged = store.changes("loads").groupBy("ingested_at").agg(F.max("n_rows").alias("n_merged"))
+    loads = raw.groupBy("ingested_at").agg(F.count("*").alias("n_rows")).join(merged, "ingested_at", "left")
+    return loads.where("n_merged is null or n_rows > n_merged").select("ingested_at", "n_rows")
+
+
+def merge_loads(store: ChangeTables, raw: DataFrame, kind: str, derived: tuple[str, ...] = ()):
+    """Merge every load of `raw` that isn't recorded in full yet.
+
+    Loads are recorded after they were merged, with the number of rows they had
+    before: one that is stopped halfway or still being written is merged again.
+    """
     stage = {"bars": staging.stage_prices, "articles": staging.stage_news}[kind]
-    for first, last in load_years(unmerged(raw, store)):
-        rows = unmerged(raw.where(F.col("ingested_at").between(first, last)), store)
-        loads = rows.groupBy("ingested_at").agg(F.count("*").alias("n_rows")).checkpoint()
-        if not loads.isEmpty():
-            merge(store, {kind: stage(rows)}, derived, loads)
+    work_root(store.spark)
+    loads = unmerged(raw, store).checkpoint()
+    if not loads.isEmpty():
+        merge(store, {kind: stage(raw.join(loads, "ingested_at", "left_semi"))}, derived)
+        store.append("loads", loads)
 
 
 def upsert_silver_prices(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Clean prices, kept current by merging the loads not merged before."""
-    store = Snapshots(spark, store_root or job_dir(spark, "upsert_silver_prices", root), SCHEMAS)
+    store = ChangeTables(spark, store_root or job_dir(spark, "upsert_silver_prices", root), SCHEMAS)
     merge_loads(store, read_table(spark, root, "price_bars"), "bars")
-    return silver_prices(store.read("bars"))
+    return silver_prices(current(store, "bars"))
 
 
 def upsert_silver_news(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Clean articles, kept current by merging the loads not merged before."""
-    store = Snapshots(spark, store_root or job_dir(spark, "upsert_silver_news", root), SCHEMAS)
+    store = ChangeTables(spark, store_root or job_dir(spark, "upsert_silver_news", root), SCHEMAS)
     merge_loads(store, read_table(spark, root, "raw_articles"), "articles")
-    return silver_news(store.read("articles"))
+    return silver_news(current(store, "articles"))
 
 
 def incremental_ticker_performance(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Rolling metrics, recomputed only where merged loads changed a bar's values."""
-    store = Snapshots(spark, store_root or job_dir(spark, "incremental_ticker_performance", root), SCHEMAS)
+    store = ChangeTables(spark, store_root or job_dir(spark, "incremental_ticker_performance", root), SCHEMAS)
     merge_loads(store, read_table(spark, root, "price_bars"), "bars", ("performance",))
-    return store.read("performance")
+    return store.derived("performance")

@@ -13,9 +13,8 @@ from bourse.functions import epoch_micros
 from bourse.operators import analytics, cleaning, corpus, gold, quality, serving, staging, trends
 from bourse.sources import news_feed as news_loader
 from bourse.sources import price_feed as price_loader
-from bourse.sources.raw_tables import RUN, append_runs, read_runs
 from bourse.sources.tables import listed_tickers, read_table
-from bourse.sources.workspace import job_dir, work_root
+from bourse.sources.workspace import work_root
 
 
 def stage_prices(spark: SparkSession, root: str) -> DataFrame:
@@ -306,15 +305,7 @@ def as_of_silver_prices(spark: SparkSession, root: str, cutoff: datetime = DEFAU
     return cleaning.clean_prices(staging.stage_prices(raw))
 
 
-# Feed ingestion
-
-
-def ingest_price_feed(spark: SparkSession, root: str, raw_root: str | None = None) -> DataFrame:
-    """Append the landed price answers to the raw price table and return what it then holds of them."""
-    rows = price_loader.ingest_price_feed(read_table(spark, root, "price_feed"), listed_tickers(spark, root))
-    raw_root = raw_root or job_dir(spark, "raw", root)
-    append_runs(rows, raw_root, "price_bars")
-    return read_runs(rows, raw_root, "price_bars").drop(RUN)
+# Feed status
 
 
 def price_feed_status(spark: SparkSession, root: str) -> DataFrame:
@@ -322,14 +313,6 @@ def price_feed_status(spark: SparkSession, root: str) -> DataFrame:
     return price_loader.price_feed_status(read_table(spark, root, "price_feed"), listed_tickers(spark, root))
 
 
-def ingest_news_responses(spark: SparkSession, root: str, raw_root: str | None = None) -> DataFrame:
-    """Append the articles of landed news answers to the raw article table and return what it then holds of them."""
-    rows = news_loader.ingest_news_responses(read_table(spark, root, "news_responses"), listed_tickers(spark, root))
-    raw_root = raw_root or job_dir(spark, "raw", root)
-    append_runs(rows, raw_root, "raw_articles")
-    return read_runs(rows, raw_root, "raw_articles").drop(RUN)
-
-
 def news_feed_status(spark: SparkSession, root: str, secret: str | None = None) -> DataFrame:
     """Per run and ticker: articles loaded, failure flag and redacted message."""
     return news_loader.news_feed_status(read_table(spark, root, "news_responses"), secret)

@@ -21,6 +21,7 @@ from bourse.plans import jobs
 from bourse.plans.incremental import SCHEMAS
 from bourse.sources.tables import listed_tickers, read_table
 from bourse.sources.workspace import job_dir, new_run_dir
+from bourse.streaming import landing
 
 GOLD_TABLES = ["daily_stock_summary", "ticker_performance", "news_volume"]
 RUN_SCHEMA = "run_id string, run_path string, finished_at timestamp_ntz, published boolean, failed_checks array<string>"
@@ -112,8 +113,9 @@ def landing_to_gold(spark: SparkSession, root: str, target_root: str | None = No
     """
     target_root = target_root or job_dir(spark, "landing", root)
     raw_root = f"{target_root.rstrip('/')}/raw"
-    loaded = [load(spark, root, raw_root) for load in (jobs.ingest_price_feed, jobs.ingest_news_responses)]
-    if any(rows.isEmpty() for rows in loaded):
+    for feed in (landing.PRICES, landing.NEWS):
+        landing.land(spark, root, raw_root, feed)
+    if any(landing.raw_rows(spark, raw_root, feed).isEmpty() for feed in (landing.PRICES, landing.NEWS)):
         return spark.createDataFrame([], f"{SUMMARY_SCHEMA}, published boolean")
     result = refresh(spark, raw_root, target_root, fail_on_check=False, listed=listed_tickers(spark, root))
     return spark.read.parquet(f"{result.run_path}/daily_stock_summary").withColumn("published", F.lit(result.published))

@@ -5,8 +5,14 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from bourse.operators import cleaning, staging
+from bourse.plans import checksql
 from bourse.schemas import NEWS_RESPONSES, PRICE_FEED
-from bourse.sources import news_feed, price_feed, raw_tables
+from bourse.sources import news_feed, price_feed
+from bourse.sources.tables import read_table
+from bourse.streaming import landing
+
+from conftest import assert_same_rows, data_dir
 
 FETCHED = datetime(2026, 6, 30, 12, 0, 0)
 # Made-up service key for the test.
@@ -40,7 +46,7 @@ def test_news_response_edge_cases(spark, listed):
     assert row.failed and row.message == "bad key ***REDACTED***"
 
 
-def test_price_feed_window_nan_and_errors(spark, listed, tmp_path):
+def test_price_feed_window_nan_and_errors(spark, listed):
     nan = float("nan")
     rows = [
         ("NVDA", "2026-06-29 00:00:00-04:00", 1.0, 2.0, 0.5, nan, 10.7, 0.0, 0.0, None, FETCHED),
@@ -56,15 +62,51 @@ def test_price_feed_window_nan_and_errors(spark, listed, tmp_path):
     assert status["NVDA"].n_rows == 1 and not status["NVDA"].failed
     assert status["AAPL"].failed and status["AAPL"].message == "timeout"
     assert status["ZZZZ"].failed and status["ZZZZ"].n_rows == 0
-    raw, loaded = str(tmp_path / "raw"), price_feed.ingest_price_feed(feed, listed)
-    with pytest.raises(raw_tables.EmptyLoadError):
-        raw_tables.append_run(loaded.limit(0), raw, "price_bars")
-    assert not (tmp_path / "raw").exists()
-    assert raw_tables.append_run(loaded, raw, "price_bars") == 1
-    assert raw_tables.append_run(loaded, raw, "price_bars") == 1  # a retried run
-    later = loaded.withColumn("ingested_at", F.col("ingested_at") + 86_400_000_000)
-    assert {r.n_rows for r in raw_tables.append_runs(later, raw, "price_bars").collect()} == {1}
-    assert raw_tables.read_runs(loaded, raw, "price_bars").count() == 2
+
+
+def land_answers(spark, root, rows):
+    spark.createDataFrame(rows, PRICE_FEED).coalesce(1).write.mode("append").parquet(f"{root}/price_feed.parquet")
+
+
+def price_answer(close, hour, ticker="NVDA"):
+    return (ticker, "2026-06-29 00:00:00-04:00", 1.0, 2.0, 0.5, close, 10.0, 0.0, 0.0, None, FETCHED.replace(hour=hour))
+
+
+def test_two_landings_on_one_date_are_both_kept(spark, listed, tmp_path):
+    root, raw = str(tmp_path / "landed"), str(tmp_path / "raw")
+    listed.selectExpr("ticker", "'Company' company", "'XNAS' exchange", "date'2020-01-01' listed_on").write.parquet(f"{root}/ticker_universe.parquet")
+    land_answers(spark, root, [price_answer(1.5, 9)])
+    assert landing.land(spark, root, raw, landing.PRICES) == 1
+    assert landing.land(spark, root, raw, landing.PRICES) == 0
+    land_answers(spark, root, [price_answer(1.6, 12), price_answer(1.6, 12), price_answer(9.9, 12, "ZZZZ")])
+    assert landing.land(spark, root, raw, landing.PRICES) == 2
+    rows = landing.raw_rows(spark, raw, landing.PRICES)
+    assert sorted(r.close for r in rows.collect()) == [1.5, 1.6, 1.6]
+    clean = cleaning.clean_prices(staging.stage_prices(rows)).collect()
+    land_answers(spark, root, [price_answer(1.6, 12)])  # the same answer lands again
+    assert landing.land(spark, root, raw, landing.PRICES) == 1
+    assert cleaning.clean_prices(staging.stage_prices(landing.raw_rows(spark, raw, landing.PRICES))).collect() == clean
+    report = landing.run_report(spark, root, raw, landing.PRICES).collect()
+    assert [tuple(r) for r in report] == [("price", FETCHED.date(), 5, 4, False)]
+
+
+def test_a_load_without_rows_fails_before_it_writes(spark, listed, tmp_path):
+    root, raw = str(tmp_path / "landed"), tmp_path / "raw"
+    listed.selectExpr("ticker", "'Company' company", "'XNAS' exchange", "date'2020-01-01' listed_on").write.parquet(f"{root}/ticker_universe.parquet")
+    land_answers(spark, root, [price_answer(1.5, 9, "ZZZZ")])
+    with pytest.raises(landing.EmptyLoadError):
+        landing.ingest_price_feed(spark, root, str(raw))
+    assert not raw.exists() and landing.raw_rows(spark, str(raw), landing.PRICES).isEmpty()
+    land_answers(spark, root, [price_answer(1.5, 12)])
+    assert landing.ingest_price_feed(spark, root, str(raw)).count() == landing.raw_rows(spark, str(raw), landing.PRICES).count() == 1
+
+
+def test_landing_report_equals_sql_in_batches_of_any_size(spark, duck, tmp_path):
+    folder = str(tmp_path / "landed")
+    for name in ("price_feed", "news_responses", "ticker_universe"):
+        read_table(spark, data_dir(), name).repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    report = landing.stream_landing(spark, folder, str(tmp_path / "raw"), files_per_batch=1)
+    assert_same_rows(report.toPandas(), duck.execute(checksql.statement("stream_landing")).df())
 
 
 def test_iso_instants(spark):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bourse.operators import analytics
 from bourse.plans import incremental, jobs, refresh
-from bourse.plans.snapshots import Snapshots
+from bourse.plans.change_tables import ChangeTables
 from bourse.schemas import TABLES
 from bourse.sources.tables import read_table
 from bourse.streaming import upkeep
@@ -55,20 +55,18 @@ class Stopped(RuntimeError):
 
 
 def stop_once(monkeypatch, place):
-    """Make the next commit stop before anything is written, before its log row or right after it."""
-    commit, state = Snapshots.commit, {"armed": True}
-
-    def stopping(self, tables, parts):
-        if not state["armed"]:
-            return commit(self, tables, parts)
-        state["armed"] = False
-        if place == "unlogged":
-            next(iter(tables.values())).drop("part").write.parquet(f"{self.path}/data/left-behind")
-        if place == "logged":
-            commit(self, tables, parts)
+    """Stop the first upkeep step before, within or after one of its writes."""
+    append, state = ChangeTables.append, {"left": {"first write": 0, "second write": 1, "after writing": 1}[place]}
+
+    def stopping(self, name, rows):
+        state["left"] -= 1
+        if state["left"] != -1:
+            return append(self, name, rows)
+        if place == "after writing":
+            append(self, name, rows)
         raise Stopped(place)
 
-    monkeypatch.setattr(Snapshots, "commit", stopping)
+    monkeypatch.setattr(ChangeTables, "append", stopping)
 
 
 def small_raw(spark, tmp_path, files=3):
@@ -79,7 +77,7 @@ def small_raw(spark, tmp_path, files=3):
     return root
 
 
-@pytest.mark.parametrize("place", ["unwritten", "unlogged", "logged"])
+@pytest.mark.parametrize("place", ["first write", "second write", "after writing"])
 def test_stopped_jobs_resume_to_the_batch_result(spark, tmp_path, monkeypatch, place):
     root = small_raw(spark, tmp_path)
     for job, batch in [
@@ -87,6 +85,8 @@ def test_stopped_jobs_resume_to_the_batch_result(spark, tmp_path, monkeypatch, p
         (upkeep.stream_silver_prices, jobs.silver_prices),
         (upkeep.stream_daily_summary, jobs.daily_stock_summary),
     ]:
+        if place == "second write" and job == upkeep.stream_silver_prices:
+            continue  # a step writes once
         work = str(tmp_path / job.__name__)
         stop_once(monkeypatch, place)
         with pytest.raises(Exception, match=place):
@@ -95,19 +95,20 @@ def test_stopped_jobs_resume_to_the_batch_result(spark, tmp_path, monkeypatch, p
         monkeypatch.undo()
 
 
-def test_late_load_is_merged_and_repeats_change_nothing(spark, tmp_path):
+def test_late_rows_are_merged_and_repeats_change_nothing(spark, tmp_path):
+    """One load is missing at first and another one incomplete; both are completed later."""
     source, root, store = read_table(spark, data_dir("odd"), "price_bars"), str(tmp_path / "raw"), str(tmp_path / "store")
-    late = source.agg(F.percentile_approx("ingested_at", 0.3)).first()[0]
-    source.where(F.col("ingested_at") != late).write.parquet(f"{root}/price_bars.parquet")
+    late, partial = source.agg(F.percentile_approx("ingested_at", [0.3, 0.6])).first()[0]
+    missing = (F.col("ingested_at") == late) | ((F.col("ingested_at") == partial) & (F.col("date") % 2_000_000_000 < 1_000_000_000))
+    source.where(~missing).write.parquet(f"{root}/price_bars.parquet")
     incremental.incremental_ticker_performance(spark, root, store)
-    tables = Snapshots(spark, store, incremental.SCHEMAS)
-    before = {name: tables.folders(name) for name in ("bars", "performance")}
+    tables = ChangeTables(spark, store, incremental.SCHEMAS)
+    before = {name: tables.changes(name).count() for name in ("bars", "performance", "loads")}
     incremental.incremental_ticker_performance(spark, root, store)
-    assert before == {name: tables.folders(name) for name in before}
-    source.where(F.col("ingested_at") == late).write.mode("append").parquet(f"{root}/price_bars.parquet")
-    assert same_rows(incremental.incremental_ticker_performance(spark, root, store), jobs.ticker_performance(spark, root))
-    kept = [part for part, path in tables.folders("bars").items() if before["bars"].get(part) == path]
-    assert 0 < len(kept) < len(before["bars"])
+    assert before == {name: tables.changes(name).count() for name in before}
+    source.where(missing).write.mode("append").parquet(f"{root}/price_bars.parquet")
+    assert source.where(missing).count() and same_rows(incremental.incremental_ticker_performance(spark, root, store), jobs.ticker_performance(spark, root))
+    assert tables.changes("performance").count() - before["performance"] < before["performance"] / 2
 
 
 def test_upserts_equal_batch(spark, root, tmp_path):
