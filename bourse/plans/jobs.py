@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bourse.functions import epoch_micros
-from bourse.operators import analytics, cleaning, corpus, gold, quality, serving, staging, trends
+from bourse.operators import analytics, cleaning, corpus, gold, peers, quality, serving, staging, trends
+from bourse.plans.stored_gold import gold_table
 from bourse.sources import news_feed as news_loader
 from bourse.sources import price_feed as price_loader
 from bourse.sources.tables import listed_tickers, read_table
@@ -132,6 +133,11 @@ def _universe(spark, root):
     return read_table(spark, root, "ticker_universe").select("ticker")
 
 
+def stored_table(spark: SparkSession, root: str, name: str, ticker: str | None) -> DataFrame:
+    """Stored gold for serving, of all tickers or of a listed one."""
+    return serving.for_ticker(gold_table(spark, root, name, ticker), ticker, _universe(spark, root))
+
+
 def list_tickers(spark: SparkSession, root: str) -> DataFrame:
     """Ticker picker: distinct summary tickers, ascending."""
     return serving.list_tickers(daily_stock_summary(spark, root))
@@ -139,28 +145,22 @@ def list_tickers(spark: SparkSession, root: str) -> DataFrame:
 
 def price_history(spark: SparkSession, root: str, ticker: str | None = None) -> DataFrame:
     """A ticker's (or every ticker's) daily price history, newest first."""
-    summary = serving.for_ticker(daily_stock_summary(spark, root), ticker, _universe(spark, root))
-    return serving.price_history(summary)
+    return serving.price_history(stored_table(spark, root, "daily_stock_summary", ticker))
 
 
 def performance_history(spark: SparkSession, root: str, ticker: str | None = None) -> DataFrame:
     """Rolling averages and return per bar, newest first."""
-    perf = serving.for_ticker(ticker_performance(spark, root), ticker, _universe(spark, root))
-    return serving.performance_history(perf)
+    return serving.performance_history(stored_table(spark, root, "ticker_performance", ticker))
 
 
 def news_volume_history(spark: SparkSession, root: str, ticker: str | None = None) -> DataFrame:
     """Daily article counts and sources, newest first."""
-    volume = serving.for_ticker(news_volume(spark, root), ticker, _universe(spark, root))
-    return serving.news_volume_history(volume)
+    return serving.news_volume_history(stored_table(spark, root, "news_volume", ticker))
 
 
 def latest_snapshot(spark: SparkSession, root: str, ticker: str | None = None) -> DataFrame:
-    """Headline metrics of each ticker's newest bar; news is counted for the newest bars alone."""
-    bars = serving.newest_bars(serving.for_ticker(silver_prices(spark, root), ticker, _universe(spark, root)))
-    days = bars.select("ticker", F.col("date").alias("published_date"))
-    news = silver_news(spark, root).join(days, ["ticker", "published_date"], "left_semi")
-    return serving.latest_snapshot(gold.daily_stock_summary(bars, news))
+    """Headline metrics of each ticker's newest bar."""
+    return serving.latest_snapshot(stored_table(spark, root, "daily_stock_summary", ticker))
 
 
 def snapshot_display(spark: SparkSession, root: str, ticker: str | None = None) -> DataFrame:
@@ -170,14 +170,12 @@ def snapshot_display(spark: SparkSession, root: str, ticker: str | None = None)
 
 def moving_average_series(spark: SparkSession, root: str, ticker: str | None = None) -> DataFrame:
     """Close with 7- and 30-bar averages, oldest first."""
-    perf = serving.for_ticker(ticker_performance(spark, root), ticker, _universe(spark, root))
-    return serving.moving_average_series(perf)
+    return serving.moving_average_series(stored_table(spark, root, "ticker_performance", ticker))
 
 
 def price_vs_news_series(spark: SparkSession, root: str, ticker: str | None = None) -> DataFrame:
     """Close and same-day article count, oldest first."""
-    summary = serving.for_ticker(daily_stock_summary(spark, root), ticker, _universe(spark, root))
-    return serving.price_vs_news_series(summary)
+    return serving.price_vs_news_series(stored_table(spark, root, "daily_stock_summary", ticker))
 
 
 def latest_articles(spark: SparkSession, root: str, n: int = 10, ticker: str | None = None) -> DataFrame:
@@ -279,6 +277,12 @@ def news_burst_returns(spark: SparkSession, root: str) -> DataFrame:
     return trends.news_burst_returns(daily_stock_summary(spark, root))
 
 
+def correlated_tickers(spark: SparkSession, root: str) -> DataFrame:
+    """Each ticker's five peers whose daily returns move most like its own."""
+    work_root(spark)
+    return peers.correlated_tickers(silver_prices(spark, root))
+
+
 def load_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """Load days whose size or missing values are out of line with the days before."""
     profiles = [trends.load_profile(read_table(spark, root, name), name) for name in ["price_bars", "raw_articles"]]

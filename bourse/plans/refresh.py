@@ -16,10 +16,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bourse.operators import cleaning, gold, quality, staging
+from bourse.operators import quality
 from bourse.plans import jobs
 from bourse.plans.incremental import SCHEMAS
-from bourse.sources.tables import listed_tickers, read_table
+from bourse.plans.stored_gold import build, read_by_ticker
+from bourse.sources.tables import listed_tickers
 from bourse.sources.workspace import job_dir, new_run_dir
 from bourse.streaming import landing
 
@@ -37,24 +38,6 @@ class RefreshResult:
     published: bool
 
 
-def _write(df: DataFrame, path: str) -> DataFrame:
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
-def build_candidates(spark: SparkSession, raw_root: str, run_path: str) -> dict:
-    """Write silver and gold for one run; return them read back from disk."""
-    prices = _write(cleaning.clean_prices(staging.stage_prices(read_table(spark, raw_root, "price_bars"))), f"{run_path}/silver_prices")
-    news = _write(cleaning.clean_news(staging.stage_news(read_table(spark, raw_root, "raw_articles"))), f"{run_path}/silver_news")
-    return {
-        "silver_prices": prices,
-        "silver_news": news,
-        "daily_stock_summary": _write(gold.daily_stock_summary(prices, news), f"{run_path}/daily_stock_summary"),
-        "ticker_performance": _write(gold.ticker_performance(prices), f"{run_path}/ticker_performance"),
-        "news_volume": _write(gold.news_volume(news), f"{run_path}/news_volume"),
-    }
-
-
 def refresh(spark: SparkSession, raw_root: str, target_root: str, fail_on_check: bool = True,
             listed: DataFrame | None = None) -> RefreshResult:
     """Rebuild, check and (only if every check passes) publish the gold tables.
@@ -66,7 +49,7 @@ def refresh(spark: SparkSession, raw_root: str, target_root: str, fail_on_check:
     """
     run_id = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
     run_path = f"{target_root.rstrip('/')}/runs/{run_id}"
-    tables = build_candidates(spark, raw_root, run_path)
+    tables = build(spark, raw_root, run_path)
     rows = quality.quality_report(tables, listed_tickers(spark, raw_root) if listed is None else listed).collect()
     failed = [(r.table_name, r.rule, r.column_name) for r in rows if not r.success]
     now = datetime.now(timezone.utc).replace(tzinfo=None)
@@ -89,10 +72,10 @@ def published_run(spark: SparkSession, target_root: str) -> str | None:
     return row.run_path if row else None
 
 
-def published_table(spark: SparkSession, target_root: str, name: str) -> DataFrame | None:
-    """A published gold table by name, or None before the first publish."""
+def published_table(spark: SparkSession, target_root: str, name: str, ticker: str | None = None) -> DataFrame | None:
+    """A published gold table by name, or one ticker's part of it; None before the first publish."""
     run_path = published_run(spark, target_root)
-    return None if run_path is None else spark.read.parquet(f"{run_path}/{name}")
+    return None if run_path is None else read_by_ticker(spark, f"{run_path}/{name}", ticker)
 
 
 def daily_refresh(spark: SparkSession, root: str, target_root: str | None = None) -> DataFrame:
@@ -118,7 +101,7 @@ def landing_to_gold(spark: SparkSession, root: str, target_root: str | None = No
     if any(landing.raw_rows(spark, raw_root, feed).isEmpty() for feed in (landing.PRICES, landing.NEWS)):
         return spark.createDataFrame([], f"{SUMMARY_SCHEMA}, published boolean")
     result = refresh(spark, raw_root, target_root, fail_on_check=False, listed=listed_tickers(spark, root))
-    return spark.read.parquet(f"{result.run_path}/daily_stock_summary").withColumn("published", F.lit(result.published))
+    return read_by_ticker(spark, f"{result.run_path}/daily_stock_summary").withColumn("published", F.lit(result.published))
 
 
 def register_views(spark: SparkSession, root: str) -> DataFrame:
