@@ -6,7 +6,7 @@ uses `row_number` with a limit, which Spark runs as a partial group limit
 before the shuffle, so a ticker with many rows never ships them all.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bourse.functions import html_escape
@@ -86,11 +86,6 @@ def close_changes(silver_prices: DataFrame) -> DataFrame:
     )
 
 
-def newest_bars(bars: DataFrame, n: int = 2) -> DataFrame:
-    """Each ticker's n newest bars."""
-    return bars.withColumn("_rank", F.row_number().over(_by_date_desc())).filter(F.col("_rank") <= n).drop("_rank")
-
-
 def latest_snapshot(summary: DataFrame) -> DataFrame:
     """Each ticker's newest bar with its close-to-close change.
 
@@ -156,3 +151,30 @@ def news_feed(articles: DataFrame) -> DataFrame:
         F.date_format(F.col("published_at").cast("date"), "MMM dd, yyyy").alias("display_date"),
         *[html_escape(c).alias(c) for c in ["source", "title", "description", "url"]],
     )
+
+
+def article_texts(feed: DataFrame) -> DataFrame:
+    """Each ticker's display rows as Markdown texts in order of rank: the linked title, source and date, description."""
+    def shown(name: str) -> Column:
+        return F.coalesce(F.col(name), F.lit(""))
+
+    text = F.concat(
+        F.lit("### ["), shown("title"), F.lit("]("), shown("url"), F.lit(")\n**Source:** *"), shown("source"),
+        F.lit("* | **Published:** *"), shown("display_date"), F.lit("*\n"), shown("description"))
+    ranked = feed.groupBy("ticker").agg(F.sort_array(F.collect_list(F.struct("rank", text.alias("text")))).alias("ranked"))
+    return ranked.select("ticker", F.col("ranked.text").alias("articles"))
+
+
+def ticker_pages(summary: DataFrame, performance: DataFrame, news: DataFrame) -> DataFrame:
+    """Everything shown for a ticker in one row: its newest figures, its history oldest first and its newest articles.
+
+    A ticker has one bar a day, so its history stays short. Tickers without a bar have no page.
+    """
+    newest = latest_snapshot(summary)
+    averages = performance.select("ticker", "date", "avg_close_7d", "avg_close_30d")
+    bars = summary.join(averages, ["ticker", "date"]).groupBy("ticker").agg(F.sort_array(F.collect_list(F.struct(
+        "date", "close", "avg_close_7d", "avg_close_30d", "news_article_count"))).alias("history"))
+    pages = newest.select("ticker", "date").join(snapshot_display(newest), "ticker").join(bars, "ticker").join(
+        article_texts(news_feed(latest_articles(news))), "ticker", "left")
+    return pages.withColumn("articles", F.coalesce("articles", F.array().cast("array<string>"))).select(
+        "ticker", "date", "close_text", "change_text", "volume_text", "range_text", "news_count", "history", "articles")

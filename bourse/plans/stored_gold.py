@@ -5,13 +5,14 @@ and date within their files. A request for a ticker opens the files of one folde
 and of those only the parts that may hold the ticker.
 """
 
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bourse.operators import cleaning, gold, staging
+from bourse.operators import cleaning, gold, serving, staging
 from bourse.sources.tables import read_table, table_path
 from bourse.sources.workspace import job_dir, new_run_dir
 
@@ -66,12 +67,13 @@ def raw_state(spark: SparkSession, raw_root: str) -> str:
     return " ".join(found)
 
 
-def stored_run(spark: SparkSession, raw_root: str) -> str:
-    """The folder of gold built from the raw tables as they are now; it is built if there is none yet.
+def stored_run(spark: SparkSession, raw_root: str, kind: str = "stored_gold", write: Callable[[SparkSession, str, str], object] = build) -> str:
+    """The folder that `write` has filled from the raw tables as they are now; it is filled if there is none yet.
 
-    A build is recorded when it is complete, so one that was stopped is never read.
+    It is recorded when it is complete, so what a stopped build left is never read,
+    and readers change from one build to the next in one step.
     """
-    log, state = f"{job_dir(spark, 'stored_gold', raw_root)}/_built", raw_state(spark, raw_root)
+    log, state = f"{job_dir(spark, kind, raw_root)}/_built", raw_state(spark, raw_root)
     try:
         known = spark.read.schema(BUILT_SCHEMA).parquet(log).where(F.col("raw_state") == state).first()
     except AnalysisException as error:
@@ -80,8 +82,8 @@ def stored_run(spark: SparkSession, raw_root: str) -> str:
         known = None
     if known:
         return known.path
-    path = new_run_dir(spark, "stored_gold_runs")
-    build(spark, raw_root, path)
+    path = new_run_dir(spark, f"{kind}_runs")
+    write(spark, raw_root, path)
     now = datetime.now(timezone.utc).replace(tzinfo=None)
     spark.createDataFrame([(state, path, now)], BUILT_SCHEMA).coalesce(1).write.mode("append").parquet(log)
     return path
@@ -90,3 +92,15 @@ def stored_run(spark: SparkSession, raw_root: str) -> str:
 def gold_table(spark: SparkSession, raw_root: str, name: str, ticker: str | None = None) -> DataFrame:
     """A stored gold table, current with the raw tables under `raw_root`."""
     return read_by_ticker(spark, f"{stored_run(spark, raw_root)}/{name}", ticker)
+
+
+def write_pages(spark: SparkSession, raw_root: str, path: str):
+    """Write every ticker's page from stored gold and clean articles."""
+    run = stored_run(spark, raw_root)
+    summary, performance = [read_by_ticker(spark, f"{run}/{name}") for name in ("daily_stock_summary", "ticker_performance")]
+    write_by_ticker(serving.ticker_pages(summary, performance, spark.read.parquet(f"{run}/silver_news")), f"{path}/pages")
+
+
+def ticker_pages(spark: SparkSession, raw_root: str, ticker: str | None = None) -> DataFrame:
+    """The stored pages, or only that of `ticker`."""
+    return read_by_ticker(spark, f"{stored_run(spark, raw_root, 'ticker_pages', write_pages)}/pages", ticker)

@@ -95,3 +95,23 @@ def test_stored_gold_follows_the_raw_tables(spark, tmp_path):
     read_table(spark, data_dir("sf0.001"), "price_bars").write.mode("append").parquet(f"{raw}/price_bars.parquet")
     assert stored_gold.stored_run(spark, raw) != first
     assert same_rows(jobs.price_history(spark, raw), jobs.serving.price_history(jobs.daily_stock_summary(spark, raw)))
+
+
+def test_pages_show_what_the_serving_queries_show(spark):
+    root = data_dir("odd")
+    pages = stored_gold.ticker_pages(spark, root)
+    bars = pages.select("ticker", F.inline("history"))
+    assert same_rows(bars.drop("news_article_count"), jobs.moving_average_series(spark, root))
+    assert same_rows(bars.select("ticker", "date", "close", "news_article_count"), jobs.price_vs_news_series(spark, root))
+    assert same_rows(pages.select("ticker", "close_text", "change_text", "volume_text", "range_text", "news_count"), jobs.snapshot_display(spark, root))
+    feed = {(r.ticker, r["rank"]): {k: v or "" for k, v in r.asDict().items()} for r in jobs.news_feed(spark, root).collect()}
+    rows, shown = pages.collect(), 0
+    for row in rows:
+        assert row.date == row.history[-1].date and list(row.history) == sorted(row.history, key=lambda bar: bar.date)
+        for rank, text in enumerate(row.articles, 1):
+            a, shown = feed[row.ticker, rank], shown + 1
+            assert text == f"### [{a['title']}]({a['url']})\n**Source:** *{a['source']}* | **Published:** *{a['display_date']}*\n{a['description']}"
+    paged = {row.ticker for row in rows}
+    assert shown == sum(ticker in paged for ticker, _ in feed) > 0
+    one = stored_gold.ticker_pages(spark, root, rows[0].ticker)
+    assert one.collect() == rows[:1]

@@ -56,7 +56,7 @@ class Stopped(RuntimeError):
 
 def stop_once(monkeypatch, place):
     """Stop the first upkeep step before, within or after one of its writes."""
-    append, state = ChangeTables.append, {"left": {"first write": 0, "second write": 1, "after writing": 1}[place]}
+    append, state = ChangeTables.append, {"left": {"first write": 0, "second write": 1, "after writing": 0}[place]}
 
     def stopping(self, name, rows):
         state["left"] -= 1
