@@ -62,22 +62,36 @@ def telling_pairs(flat: np.ndarray, sizes: list[int], labels: np.ndarray, names:
     """Those of the features `names` that tell more about the label beside another one of them.
 
     Each of the two must be associated with the label among the documents that have
-    the other; else any word beside a telling one would pass. Pairs are counted by a
-    matrix product over the documents.
+    the other; else any word beside a telling one would pass. Pairs are counted by
+    matrix products over some documents at a time and judged for some features at a
+    time, so two tables of counts are all that stays in memory.
     """
-    place = np.searchsorted(names, flat)
-    known = (place < len(names)) & (names[np.minimum(place, len(names) - 1)] == flat) if len(names) else np.zeros(len(flat), bool)
-    present = np.zeros((len(sizes), len(names)), np.float32)
-    present[np.repeat(np.arange(len(sizes)), sizes)[known], place[known]] = 1
-    having = (present.T @ present).astype(np.float64)
-    with_label = (present[labels == 1].T @ present[labels == 1]).astype(np.float64)
-    own, own_label = np.diag(having)[:, None], np.diag(with_label)[:, None]
-    share = own_label / np.maximum(own, 1)
-    expected = having * share
-    beside = (with_label - expected) ** 2 / np.maximum(expected * (1 - share) * (1 - having / np.maximum(own, 1)), 1)
-    telling = (np.minimum(beside, beside.T) >= least) & (having >= min_support)
-    np.fill_diagonal(telling, False)
-    return names[telling.any(axis=1)]
+    known = np.isin(flat, names)
+    place, owner = np.searchsorted(names, flat[known]), np.repeat(np.arange(len(sizes)), sizes)[known]
+    having, with_label = np.zeros((2, len(names), len(names)), np.float32)
+    for first in range(0, len(sizes), 1000):
+        low, high = np.searchsorted(owner, (first, first + 1000))
+        present = np.zeros((min(1000, len(sizes) - first), len(names)), np.float32)
+        present[owner[low:high] - first, place[low:high]] = 1
+        having += present.T @ present
+        present = present[labels[first:first + 1000] == 1]
+        with_label += present.T @ present
+    own = np.diag(having).astype(np.float64)
+    share = np.diag(with_label) / np.maximum(own, 1)
+
+    def beside(both: np.ndarray, labelled: np.ndarray, count: np.ndarray, rate: np.ndarray) -> np.ndarray:
+        """The statistic of having both features among the `count` documents that have one, of which `rate` have the label."""
+        expected = both * rate
+        return (labelled - expected) ** 2 / np.maximum(expected * (1 - rate) * (1 - both / np.maximum(count, 1)), 1)
+
+    telling = np.zeros(len(names), bool)
+    for first in range(0, len(names), 256):
+        some = slice(first, first + 256)
+        both, labelled = having[some].astype(np.float64), with_label[some].astype(np.float64)
+        pairs = (beside(both, labelled, own[some, None], share[some, None]) >= least) & (beside(both, labelled, own, share) >= least)
+        pairs &= (both >= min_support) & (np.arange(len(names)) != np.arange(first, first + len(both))[:, None])
+        telling[some] = pairs.any(axis=1)
+    return names[telling]
 
 
 def fit(documents: list[np.ndarray], labels: np.ndarray, factors: int = 4, steps: int = 500, batch: int = 1024,
