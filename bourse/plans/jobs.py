@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bourse.functions import epoch_micros
-from bourse.operators import analytics, cleaning, corpus, gold, peers, quality, serving, staging, trends
+from bourse.operators import analytics, cleaning, corpus, gold, peers, quality, repairs, risk, serving, staging, trends
 from bourse.plans.stored_gold import gold_table
 from bourse.sources import news_feed as news_loader
 from bourse.sources import price_feed as price_loader
@@ -283,6 +283,27 @@ def correlated_tickers(spark: SparkSession, root: str) -> DataFrame:
     return peers.correlated_tickers(silver_prices(spark, root))
 
 
+def risk_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Volatility, market slope and deepest fall of every listed ticker."""
+    return risk.risk_profile(silver_prices(spark, root), listed_tickers(spark, root))
+
+
+def moving_average_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """What trading each stock on its 7- and 30-bar averages would have earned, beside holding it."""
+    return risk.moving_average_backtest(ticker_performance(spark, root))
+
+
+def split_adjusted_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Clean bars on today's share basis."""
+    return repairs.split_adjusted_prices(silver_prices(spark, root), read_table(spark, root, "price_feed"))
+
+
+def reconcile_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Bars that the price service delivered and clean prices lack or show differently."""
+    landed = price_loader.ingest_price_feed(read_table(spark, root, "price_feed"), listed_tickers(spark, root))
+    return repairs.reconcile_prices(silver_prices(spark, root), cleaning.clean_prices(staging.stage_prices(landed)))
+
+
 def load_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """Load days whose size or missing values are out of line with the days before."""
     profiles = [trends.load_profile(read_table(spark, root, name), name) for name in ["price_bars", "raw_articles"]]
