@@ -191,3 +191,22 @@ def unknown_tickers(tables: dict, listed: DataFrame) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def monthly_counts(df: DataFrame, day: str, rules: list[Rule], listed: DataFrame) -> DataFrame:
+    """Per calendar month of column `day`, the rows of `df` and the violations of each rule.
+
+    Keys that must be unique hold the day, so their repeats all fall in one month.
+    """
+    flags = listed.select("ticker").distinct().withColumn(_LISTED, F.lit(True))
+    keys = [c for r in rules if r.bad is None for c in r.column_name.split(",")]
+    found = [F.count_if(r.bad).alias(f"_r{i}") for i, r in enumerate(rules) if r.bad is not None]
+    groups = df.join(flags, "ticker", "left").groupBy(F.trunc(day, "month").alias("month"), *keys).agg(F.count(F.lit(1)).alias("_n"), *found)
+    counts = [
+        F.struct(
+            *[F.lit(value).alias(name) for name, value in [("table_name", r.table_name), ("rule", r.rule), ("column_name", r.column_name)]],
+            (F.count_if(F.col("_n") > 1) if r.bad is None else F.sum(f"_r{i}")).alias("n_bad"))
+        for i, r in enumerate(rules)
+    ]
+    months = groups.groupBy("month").agg(F.sum("_n").alias("n_rows"), F.array(*counts).alias("counts"))
+    return months.select("month", "n_rows", F.inline("counts")).select("table_name", "rule", "column_name", "month", "n_rows", "n_bad")

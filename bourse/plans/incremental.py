@@ -100,9 +100,9 @@ def merge(store: ChangeTables, new: dict[str, DataFrame], derived: tuple[str, ..
             store.update("volume", gold.news_volume(news), days)
 
 
-def unmerged(raw: DataFrame, store: ChangeTables) -> DataFrame:
-    """Loads (`ingested_at`, `n_rows`) not merged yet, or that had fewer rows when they were."""
-    merged = store.changes("loads").groupBy("ingested_at").agg(F.max("n_rows").alias("n_merged"))
+def unmerged(raw: DataFrame, store: ChangeTables, log: str = "loads") -> DataFrame:
+    """Loads (`ingested_at`, `n_rows`) that table `log` doesn't hold yet, or holds with fewer rows."""
+    merged = store.changes(log).groupBy("ingested_at").agg(F.max("n_rows").alias("n_merged"))
     loads = raw.groupBy("ingested_at").agg(F.count("*").alias("n_rows")).join(merged, "ingested_at", "left")
     return loads.where("n_merged is null or n_rows > n_merged").select("ingested_at", "n_rows")
 
