@@ -10,7 +10,9 @@ description and the word 'stock' occurs as a whole word, both ignoring case.
 Matching every article against every alias would cost articles x aliases.
 Instead each alias is keyed by its sequence of words. Articles are split into
 the word sequences of the lengths that aliases have and equi-joined to these
-keys, and only those candidates are verified with the exact phrase test. An
+keys, and only those candidates are verified with the exact phrase test. A bit
+set of the first words of all aliases keeps sequences that begin like none of
+them from being generated. An
 alias occurring as a whole phrase always has its words in a row in the text,
 so no match is lost, and a word that many companies share attracts nothing.
 """
@@ -23,6 +25,7 @@ from bourse.functions import timestamp_to_epoch_us
 ALIAS_SEPARATOR = " OR "
 KEYWORD = "stock"
 UNKNOWN_SOURCE = "Unknown"
+FILTER_BITS = 1 << 18
 NOT_WORD = r"[^\p{L}\p{N}]+"
 _BEFORE = r"(?<![\p{L}\p{N}])"
 _AFTER = r"(?![\p{L}\p{N}])"
@@ -70,11 +73,33 @@ def alias_keys(universe: DataFrame) -> DataFrame:
     ).filter(F.col("n_words") > 0)
 
 
-def word_sequences(words: Column, lengths: list[int]) -> Column:
-    """Every run of n neighbouring words, space-joined, for each n in `lengths`."""
+def start_bit(word: Column, n_words: Column) -> Column:
+    """The place in the filter of names that have `n_words` words and begin with `word`."""
+    return F.pmod(F.xxhash64(word, n_words), F.lit(FILTER_BITS))
+
+
+def name_starts(keys: DataFrame) -> Column:
+    """The starts of all names in `keys` as a constant bit set of fixed size, an array of 64-bit words.
+
+    It may let a start pass that no name has, but never holds back one that a name has.
+    """
+    bit = start_bit(F.split("phrase", " ", 2)[0], F.col("n_words"))
+    words = keys.select(bit.alias("bit")).groupBy((F.col("bit") / 64).cast("int").alias("at")).agg(
+        F.expr("bit_or(shiftleft(1L, int(bit % 64)))").alias("word"))
+    filled = {row["at"]: row.word for row in words.collect()}  # FILTER_BITS / 64 numbers at most
+    text = " ".join(str(filled.get(at, 0)) for at in range(FILTER_BITS // 64))
+    return F.split(F.lit(text), " ").cast("array<bigint>")
+
+
+def word_sequences(words: Column, lengths: list[int], known: Column) -> Column:
+    """Runs of n neighbouring words, space-joined, for each n in `lengths`, where `known` has a name of n words starting."""
+
+    def begins_name(i, n):
+        bit = start_bit(F.element_at(words, i), F.lit(n))
+        return F.getbit(known[(bit / 64).cast("int")], (bit % 64).cast("int")) == 1
 
     def of_length(n):
-        starts = F.when(F.size(words) >= n, F.sequence(F.lit(1), F.size(words) - (n - 1)))
+        starts = F.filter(F.when(F.size(words) >= n, F.sequence(F.lit(1), F.size(words) - (n - 1))), lambda i: begins_name(i, n))
         return F.coalesce(F.transform(starts, lambda i: F.array_join(F.slice(words, i, n), " ")), F.array().cast("array<string>"))
 
     return F.concat(F.array().cast("array<string>"), *[of_length(n) for n in lengths])
@@ -91,7 +116,8 @@ def tag_articles(corpus: DataFrame, universe: DataFrame) -> DataFrame:
     # One small number per distinct length of a company name.
     lengths = sorted(row.n_words for row in keys.select("n_words").distinct().collect())
     split = candidates.withColumn("_title", text_words(title)).withColumn("_description", text_words(description))
-    phrases = F.array_union(word_sequences(F.col("_title"), lengths), word_sequences(F.col("_description"), lengths))
+    known = name_starts(keys)
+    phrases = F.array_union(word_sequences(F.col("_title"), lengths, known), word_sequences(F.col("_description"), lengths, known))
     found = split.withColumn("phrase", F.explode(phrases)).drop("_title", "_description").join(keys, "phrase")
     verified = found.filter(_mentions(title, F.col("pattern")) | _mentions(description, F.col("pattern")))
     return verified.dropDuplicates(["doc_id", "ticker"]).drop("phrase", "n_words", "pattern")

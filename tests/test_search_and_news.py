@@ -2,6 +2,8 @@
 
 from datetime import date, datetime, timedelta
 
+from pyspark.sql import functions as F
+
 from bourse.operators import cleaning, corpus, trends
 
 
@@ -27,6 +29,14 @@ def test_company_search(spark):
     assert found == [(1, "AAPL"), (3, "AAPL"), (3, "ACM"), (5, "BIG"), (6, "YHO")]
 
 
+def test_only_word_sequences_that_begin_like_a_name_are_generated(spark):
+    universe = spark.createDataFrame([("AAPL", "Apple"), ("BIG", "Big Lots OR Big"), ("NYT", "New York Times")], "ticker string, company string")
+    known = corpus.name_starts(corpus.alias_keys(universe))
+    text = spark.createDataFrame([("new apple of new york times in a big new york",), ("",), (None,)], "text string")
+    found = text.select(corpus.word_sequences(corpus.text_words(F.col("text")), [1, 2, 3], known)).collect()
+    assert [sorted(row[0] or []) for row in found] == [["apple", "big", "big new", "new apple of", "new york times"], [], []]
+
+
 def test_search_without_companies(spark):
     articles = spark.createDataFrame([(1, "en", "Apple stock", None)], "doc_id long, lang string, title string, description string")
     assert corpus.match_articles(articles, spark.createDataFrame([], "ticker string, company string")).count() == 0
