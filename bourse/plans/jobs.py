@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bourse.functions import epoch_micros
-from bourse.operators import analytics, cleaning, corpus, gold, peers, quality, repairs, risk, serving, staging, trends
+from bourse.operators import analytics, answer_fields, cleaning, corpus, gold, peers, quality, repairs, risk, serving, staging, trends
 from bourse.plans.stored_gold import gold_table
 from bourse.sources import news_feed as news_loader
 from bourse.sources import price_feed as price_loader
@@ -343,6 +343,11 @@ def news_feed_status(spark: SparkSession, root: str, secret: str | None = None)
     return news_loader.news_feed_status(read_table(spark, root, "news_responses"), secret)
 
 
+def response_schema_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Every field and value type in the news service's answers, with when it was first and last seen."""
+    return answer_fields.response_schema_drift(read_table(spark, root, "news_responses"))
+
+
 # Company search over the article archive
 
 DEFAULT_RUN_AT = datetime(2026, 12, 31, 23, 59, 59)

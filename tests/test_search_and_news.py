@@ -4,7 +4,7 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import functions as F
 
-from bourse.operators import cleaning, corpus, trends
+from bourse.operators import answer_fields, cleaning, corpus, trends
 
 
 def test_company_search(spark):
@@ -84,3 +84,16 @@ def test_load_out_of_line(spark):
         "table_name string, load_date date, column_name string, value double")
     flagged = [r.load_date for r in trends.load_anomalies(profile).collect() if r.anomalous]
     assert flagged == [start + timedelta(days=14)]
+
+
+def test_fields_of_answers(spark):
+    first, second = datetime(2026, 6, 1, 23), datetime(2026, 6, 2)
+    bodies = [
+        ('{"a": [{"b": 1}, {"b": null, "B": true}, [2.5]], "c": {}}', first), ('{"a": "text", "c": {}}', second), ('{"a": "text", "c": {}}', second),
+        ('{"a": 1', second), ('{"a": NaN}', second), (None, second), ("", second), ("7", second), ('{"long": ' + "9" * 5000 + "}", first)]
+    found = answer_fields.response_schema_drift(spark.createDataFrame(bodies, "body string, fetched_at timestamp_ntz"))
+    one, two = first.date(), second.date()
+    assert {tuple(r) for r in found.collect()} == {
+        ("a", "array", one, one, 1, 1), ("a[]", "object", one, one, 1, 2), ("a[]", "array", one, one, 1, 1), ("a[][]", "number", one, one, 1, 1),
+        ("a[].b", "number", one, one, 1, 1), ("a[].b", "null", one, one, 1, 1), ("a[].B", "boolean", one, one, 1, 1),
+        ("a", "string", two, two, 2, 2), ("c", "object", one, two, 3, 3), ("long", "number", one, one, 1, 1)}
